@@ -60,7 +60,7 @@ def activity_lake_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     session.prepare(spark)
     run = session.run_folder(spark, "activity_lake_routing")
-    stream = stream_jobs.activity_stream(spark, table_path(data_dir, "activity_log"))
+    stream = stream_jobs.parquet_stream(spark, table_path(data_dir, "activity_log"))
     run_stream_to_end(stream_jobs.start_lake_routing(stream, f"{run}/lake", f"{run}/_checkpoint"))
     return read_lake(spark, f"{run}/lake").select(
         "seq_no", "event_type", "dead_letter", "reason", "line"
@@ -71,7 +71,7 @@ def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each activity record on exactly once, dropping redelivered copies."""
     session.prepare(spark)
     run = session.run_folder(spark, "stream_redelivery_dedup")
-    stream = stream_jobs.activity_stream(spark, table_path(data_dir, "activity_log"))
+    stream = stream_jobs.parquet_stream(spark, table_path(data_dir, "activity_log"))
     run_stream_to_end(stream_jobs.start_dedup(stream, f"{run}/out", f"{run}/_checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
@@ -80,7 +80,7 @@ def streaming_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Per-type counts of distinct routed records, maintained by a stream."""
     session.prepare(spark)
     run = session.run_folder(spark, "streaming_event_type_counts")
-    stream = stream_jobs.activity_stream(spark, table_path(data_dir, "activity_log"))
+    stream = stream_jobs.parquet_stream(spark, table_path(data_dir, "activity_log"))
     run_stream_to_end(stream_jobs.start_type_counts(stream, f"{run}/out", f"{run}/_checkpoint"))
     return stream_jobs.latest_snapshot(spark, f"{run}/out")
 
@@ -89,7 +89,7 @@ def streaming_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten liked titles per like type, maintained by a stream."""
     session.prepare(spark)
     run = session.run_folder(spark, "streaming_top_titles")
-    stream = stream_jobs.activity_stream(spark, table_path(data_dir, "activity_log"))
+    stream = stream_jobs.parquet_stream(spark, table_path(data_dir, "activity_log"))
     run_stream_to_end(stream_jobs.start_top_titles(stream, f"{run}/out", f"{run}/_checkpoint"))
     return stream_jobs.latest_snapshot(spark, f"{run}/out")
 

@@ -23,8 +23,8 @@ from cinelake.sources.lake import LAKE_PARTITIONS, lake_rows
 STREAM_RETENTION = "24 hours"
 
 
-def activity_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The activity log folder (or a single file) as a stream of raw records."""
+def parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet folder (or a single file) as a stream, e.g. the activity log."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:

@@ -188,3 +188,118 @@ def search_activity_events(spark: SparkSession, data_dir: str) -> DataFrame:
     value = act.event_json(events, ["event_type", "user_id", "time", "query", "type", "source"])
     files.publish_keyed(events.withColumn("value", value), "user_id", "value", out)
     return events
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests: what each
+# report returns, stated without the lake.
+ROUTED_RECORDS_SQL = """
+WITH rec AS (
+    SELECT seq_no, any_value(arrived_at) AS arrived_at, any_value(data) AS data
+    FROM activity_log GROUP BY seq_no
+), obj AS (
+    SELECT seq_no, arrived_at, data,
+           CASE WHEN json_valid(data) THEN
+               CASE WHEN json_type(data::JSON) = 'OBJECT' THEN data::JSON END
+           END AS j
+    FROM rec
+)
+SELECT seq_no, arrived_at, data, j,
+       CASE WHEN json_type(j, '$.event_type') = 'VARCHAR' THEN j->>'$.event_type' END AS event_type
+FROM obj
+"""
+
+ACTIVITY_LAKE_ROUTING_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL})
+SELECT seq_no, event_type, event_type IS NULL AS dead_letter,
+       CASE WHEN j IS NULL THEN 'not_json_object'
+            WHEN event_type IS NULL THEN 'no_event_type' END AS reason,
+       data AS line
+FROM r
+"""
+
+EVENT_TYPE_COUNTS_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL})
+SELECT event_type, count(*) AS events FROM r WHERE event_type IS NOT NULL GROUP BY event_type
+"""
+
+TOP_LIKED_TITLES_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL}),
+g AS (
+    SELECT event_type, j->>'$.title' AS title, count(DISTINCT j->>'$.user_id') AS unique_viewers
+    FROM r
+    WHERE event_type IN ('movies_likes', 'series_likes') AND j->>'$.title' IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT event_type, CAST(rank AS INTEGER) AS rank, title, unique_viewers
+FROM (SELECT *, row_number() OVER (PARTITION BY event_type ORDER BY unique_viewers DESC, title) AS rank FROM g)
+WHERE rank <= 10
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL})
+SELECT j->>'$.user_id' AS user_id,
+       count(*) FILTER (WHERE event_type = 'movies_likes') AS movie_likes,
+       count(*) FILTER (WHERE event_type = 'series_likes') AS series_likes,
+       count(*) FILTER (WHERE event_type IN ('movies_search', 'series_search')) AS searches,
+       count(*) FILTER (WHERE event_type = 'user_login') AS logins,
+       count(*) FILTER (WHERE event_type = 'user_signup') AS signups
+FROM r WHERE event_type IS NOT NULL AND j->>'$.user_id' IS NOT NULL
+GROUP BY 1
+"""
+
+ACTIVITY_STREAM_CONSUME_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL})
+SELECT seq_no, arrived_at, j->>'$.event_type' AS event_type, j->>'$.user_id' AS user_id,
+       j->>'$.imdbID' AS imdbID, j->>'$.title' AS title, j->>'$.time' AS time,
+       j->>'$.query' AS query, j->>'$.type' AS type
+FROM r WHERE j IS NOT NULL
+"""
+
+STREAM_REDELIVERY_DEDUP_SQL = """
+SELECT seq_no, any_value(shard_id) AS shard_id, any_value(partition_key) AS partition_key,
+       any_value(arrived_at) AS arrived_at, any_value(data) AS data
+FROM activity_log GROUP BY seq_no
+"""
+
+ORPHAN_LIKE_IDS_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL}),
+movie_ids AS (
+    SELECT DISTINCT imdbID FROM movie_titles
+    WHERE imdbID IS NOT NULL
+),
+series_ids AS (
+    SELECT DISTINCT imdbID FROM series_titles
+    WHERE imdbID IS NOT NULL AND imdbID NOT IN ('', 'N/A', 'n/a', 'NA')
+      AND ITEM_ID IS NOT NULL AND ITEM_ID NOT IN ('', 'N/A', 'n/a', 'NA')
+),
+likes AS (
+    SELECT event_type, j->>'$.imdbID' AS imdbID, j->>'$.user_id' AS user_id
+    FROM r WHERE event_type IN ('movies_likes', 'series_likes') AND j->>'$.imdbID' IS NOT NULL
+)
+SELECT event_type, imdbID, count(*) AS records, count(DISTINCT user_id) AS users
+FROM likes l
+WHERE NOT EXISTS (
+    SELECT 1 FROM movie_ids m WHERE l.event_type = 'movies_likes' AND m.imdbID = l.imdbID
+) AND NOT EXISTS (
+    SELECT 1 FROM series_ids s WHERE l.event_type = 'series_likes' AND s.imdbID = l.imdbID
+)
+GROUP BY 1, 2
+"""
+
+LIKE_EVENTS_BACKFILL_SQL = """
+SELECT line_no,
+       CASE WHEN user_id IS NULL OR user_id = '' THEN imdbID ELSE user_id END AS partition_key,
+       event_type, user_id, imdbID, title,
+       '2024-07-01T00:00:00.000Z' AS time,
+       coalesce(CASE WHEN user_id IS NULL OR user_id = '' THEN imdbID ELSE user_id END, '') <> '' AS sent
+FROM seed_likes
+"""
+
+SEARCH_ACTIVITY_EVENTS_SQL = """
+SELECT request_id,
+       CASE WHEN type = 'movie' THEN 'movies_search' ELSE 'series_search' END AS event_type,
+       CASE WHEN user_id IS NULL OR user_id = '' THEN 'anonymous' ELSE user_id END AS user_id,
+       title AS query, type, 'search_page' AS source,
+       strftime(timezone('UTC', requested_at), '%Y-%m-%dT%H:%M:%S.%gZ') AS time
+FROM title_searches
+"""

@@ -198,3 +198,56 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB dialect) for the reports that do not depend on file order.
+ETL_STAGE_COUNTS_SQL = """
+SELECT 'movie' AS content_type, count(*) AS raw_rows,
+       count(*) FILTER (WHERE NOT all_null) AS non_empty_rows,
+       count(*) FILTER (WHERE NOT all_null AND imdbID IS NOT NULL) AS valid_key_rows,
+       count(DISTINCT imdbID) FILTER (WHERE NOT all_null AND imdbID IS NOT NULL) AS distinct_keys
+FROM (SELECT *, coalesce(Title, imdbID, Year, Rated, Released, Runtime, Genre, Director, Writer, Actors,
+                         Plot, Language, Country, Awards, Poster, Metascore, imdbRating, imdbVotes, Type,
+                         DVD, BoxOffice, Production, Website) IS NULL AS all_null FROM movie_titles)
+UNION ALL
+SELECT 'series', count(*),
+       count(*) FILTER (WHERE NOT all_null),
+       count(*) FILTER (WHERE NOT all_null AND ok),
+       count(DISTINCT imdbID) FILTER (WHERE NOT all_null AND ok)
+FROM (SELECT *, coalesce(Title, imdbID, Year, Actors, Country, Director, Genre, imdbRating, imdbVotes,
+                         ITEM_ID, Language, Plot, Poster, TotalSeasons, Error) IS NULL AS all_null,
+             coalesce(imdbID NOT IN ('', 'N/A', 'n/a', 'NA') AND ITEM_ID NOT IN ('', 'N/A', 'n/a', 'NA'),
+                      false) AS ok
+      FROM series_titles)
+"""
+
+DUPLICATE_CATALOG_IDS_SQL = """
+SELECT 'movie' AS content_type, imdbID, count(*) AS line_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM movie_titles d WHERE d.imdbID = m.imdbID)) AS versions
+FROM movie_titles m WHERE imdbID IS NOT NULL GROUP BY imdbID HAVING count(*) >= 2
+UNION ALL
+SELECT 'series', imdbID, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM series_titles d WHERE d.imdbID = s.imdbID))
+FROM series_titles s WHERE imdbID IS NOT NULL GROUP BY imdbID HAVING count(*) >= 2
+"""
+
+
+def _missing_values_sql(content_type: str, table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        parts.append(
+            f"SELECT '{content_type}' AS content_type, '{c}' AS column_name, "
+            f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+            f"count(*) FILTER (WHERE \"{c}\" = '') AS empty_count, "
+            f"count(*) FILTER (WHERE \"{c}\" IN ('N/A', 'n/a', 'NA', 'na')) AS na_count, "
+            f"count(*) FILTER (WHERE \"{c}\" <> '' AND regexp_matches(\"{c}\", '^\\s+$')) AS blank_count, "
+            f"count(*) AS total_rows FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CATALOG_MISSING_VALUES_SQL = (
+    _missing_values_sql("movie", "movie_titles", cat.MOVIE_FIELDS)
+    + "\nUNION ALL\n"
+    + _missing_values_sql("series", "series_titles", cat.SERIES_FIELDS + ["Error"])
+)

@@ -131,3 +131,43 @@ def user_email_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(read_table(spark, data_dir, "watch_history").select(F.col("user_id").alias("raw_email")))
     )
     return normalize_emails(raw)
+
+
+# Reference SQL (DuckDB dialect) for tests.
+FAVORITES_INITIAL_LOAD_SQL = """
+SELECT content_type, email, imdbID, arg_max(Title, row_no) AS Title
+FROM favorite_seed
+WHERE email IS NOT NULL AND email <> '' AND imdbID IS NOT NULL AND imdbID <> ''
+GROUP BY content_type, email, imdbID
+"""
+
+FAVORITES_LOAD_SUMMARY_SQL = """
+WITH j AS (
+    SELECT content_type, email IS NOT NULL AND email <> '' AND imdbID IS NOT NULL AND imdbID <> '' AS ok
+    FROM favorite_seed
+)
+SELECT content_type, count(*) FILTER (WHERE ok) AS succeeded, count(*) FILTER (WHERE NOT ok) AS failed,
+       count(*) AS total
+FROM j GROUP BY ROLLUP (content_type)
+"""
+
+FAVORITE_COUNTS_PER_USER_SQL = f"""
+WITH f AS ({FAVORITES_INITIAL_LOAD_SQL})
+SELECT email, count(*) FILTER (WHERE content_type = 'movie') AS movie_favorites,
+       count(*) FILTER (WHERE content_type = 'series') AS series_favorites
+FROM f GROUP BY email
+"""
+
+USER_EMAIL_NORMALIZATION_SQL = """
+WITH raw AS (
+    SELECT email AS raw_email FROM favorite_seed
+    UNION SELECT email FROM favorite_requests
+    UNION SELECT user_id FROM watch_history
+), n AS (
+    SELECT raw_email, lower(regexp_replace(raw_email, '^\\s+|\\s+$', '', 'g')) AS email
+    FROM raw WHERE raw_email IS NOT NULL
+)
+SELECT raw_email, email, contains(email, '@') AND contains(email, '.') AS valid,
+       split_part(email, '@', 1) AS username
+FROM n
+"""

@@ -49,7 +49,7 @@ def title_lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no",
         F.when(F.col("event_type") == "movies_likes", F.lit("movie"))
         .when(F.col("event_type") == "series_likes", F.lit("series")).alias("content_type"),
-        "imdbID",
+        F.nullif(F.col("imdbID"), F.lit("")).alias("imdbID"),
     )
     found = srch.lookup_by_id(seed, both_catalogs(spark, data_dir))
     return found.select(

@@ -86,26 +86,27 @@ def start_hits(queries: DataFrame, titles: DataFrame, anchored: bool) -> DataFra
     return short_hits.unionByName(long_hits)
 
 
-def tier_hits(requests: DataFrame, catalogs: DataFrame) -> DataFrame:
+def tier_hits(requests: DataFrame, catalogs: DataFrame, tiers: list[str] = TIERS) -> DataFrame:
     """Per distinct (content_type, q): the best hit of each tier (NULL when none)."""
     titles = searchable_titles(catalogs)
     queries = requests.filter(F.col("q").isNotNull() & (F.col("q") != "")).select(
         "content_type", "q"
     ).distinct()
+    finders = {
+        "exact": lambda: exact_hits(queries, titles),
+        "prefix": lambda: start_hits(queries, titles, anchored=True),
+        "contains": lambda: start_hits(queries, titles, anchored=False),
+    }
     out = queries
-    for name, hits in (
-        ("exact", exact_hits(queries, titles)),
-        ("prefix", start_hits(queries, titles, anchored=True)),
-        ("contains", start_hits(queries, titles, anchored=False)),
-    ):
-        out = out.join(hits.withColumnRenamed("hit", name), ["content_type", "q"], "left")
+    for name in tiers:
+        out = out.join(finders[name]().withColumnRenamed("hit", name), ["content_type", "q"], "left")
     return out
 
 
 def single_tier(requests: DataFrame, catalogs: DataFrame, tier: str) -> DataFrame:
     """``request_id, found, imdbID, Title`` for one tier, every request kept."""
     keyed = request_keys(requests)
-    hits = tier_hits(keyed, catalogs).select("content_type", "q", F.col(tier).alias("hit"))
+    hits = tier_hits(keyed, catalogs, [tier]).select("content_type", "q", F.col(tier).alias("hit"))
     joined = keyed.join(hits, ["content_type", "q"], "left")
     return joined.select(
         "request_id",

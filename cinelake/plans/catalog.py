@@ -25,10 +25,25 @@ def raw_catalog(spark: SparkSession, data_dir: str, content_type: str) -> DataFr
     return read_ordered(spark, table_path(data_dir, RAW_TABLES[content_type]))
 
 
+_TABLES: dict[tuple[str, str, str], str] = {}
+
+
 def cleaned_catalog(spark: SparkSession, data_dir: str, content_type: str) -> DataFrame:
-    """The cleaned catalog of one content type, computed from the raw table."""
+    """The cleaned catalog table of one content type.
+
+    Downstream jobs read the cleaned table, as they would read the ETL's
+    output: it is cleaned from the raw table once per shared root and
+    written under it, so lookups, search, favorites and the knowledge base
+    scan a small keyed table instead of repeating the dedup shuffle.
+    """
     session.prepare(spark)
-    return cat.clean_catalog(raw_catalog(spark, data_dir, content_type), content_type)
+    key = (session.shared_root(spark), table_path(data_dir, RAW_TABLES[content_type]), content_type)
+    if key not in _TABLES:
+        path = session.run_folder(spark, f"{content_type}_catalog_table")
+        cleaned = cat.clean_catalog(raw_catalog(spark, data_dir, content_type), content_type)
+        cleaned.write.mode("overwrite").parquet(path)
+        _TABLES[key] = path
+    return spark.read.parquet(_TABLES[key])
 
 
 def run_catalog_etl(spark: SparkSession, raw_path: str, out_dir: str, content_type: str) -> dict:

@@ -20,6 +20,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     # A JSON object repeating a key keeps its last value, as JSON parsers of
     # the producers do, instead of failing to parse.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Jobs cut long lineages with checkpoint(), which needs the shared folder.
+    shared_root(spark)
     return spark
 
 

@@ -32,13 +32,21 @@ def train_name_model(chunks: DataFrame) -> DataFrame:
 
 
 def extract_people(chunks: DataFrame, model: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Person spans per chunk with their model score."""
+    """Person names per chunk with their model score.
+
+    Each token of a capitalised span is classified on its own; the name is
+    the span's tokens rated above ``threshold`` (at least two, in order), so
+    field labels and unknown words next to a name are left out.
+    """
     key = ["content_type", "imdbID", "chunk_no"]
-    spans = chunks.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_SPAN), 0))).alias("entity"))
-    tokens = spans.select(*key, "entity", F.posexplode(F.regexp_extract_all("entity", F.lit(_WORD), 0)).alias("i", "token"))
-    scored = tokens.join(model, "token", "left").groupBy(*key, "entity").agg(
-        F.avg(F.coalesce("p_person", F.lit(0.5))).alias("score")
-    )
-    return scored.filter(F.col("score") >= threshold).select(
-        *key, F.lit("person").alias("entity_type"), "entity", "score"
-    )
+    spans = chunks.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_SPAN), 0))).alias("span"))
+    tokens = spans.select(*key, "span", F.posexplode(F.regexp_extract_all("span", F.lit(_WORD), 0)).alias("i", "token"))
+    rated = tokens.join(model, "token", "left").filter(F.col("p_person") > threshold)
+    names = rated.groupBy(*key, "span").agg(
+        F.sort_array(F.collect_list(F.struct("i", "token"))).alias("parts"),
+        F.avg("p_person").alias("score"),
+    ).filter(F.size("parts") >= 2)
+    return names.select(
+        *key, F.lit("person").alias("entity_type"),
+        F.array_join(F.transform("parts", lambda x: x["token"]), " ").alias("entity"), "score",
+    ).dropDuplicates([*key, "entity"])

@@ -21,6 +21,14 @@ from cinelake.sources.lake import LAKE_PARTITIONS, lake_rows
 
 #: Longest time a record stays on the stream, hence the longest gap between copies.
 STREAM_RETENTION = "24 hours"
+#: State store for stateful streams: RocksDB keeps large state on local disk
+#: and snapshots it to the checkpoint, instead of holding it all in the heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Select the RocksDB state store for streams started from now on."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -60,6 +68,7 @@ def start_lake_routing(stream: DataFrame, lake_root: str, checkpoint: str,
     A single file sink partitioned by (kind, event_type) commits each batch
     atomically through its log, so a restart neither repeats nor loses records.
     """
+    use_rocksdb(stream.sparkSession)
     routed = route_records(without_redeliveries(stream))
     writer = (
         lake_rows(routed).writeStream.format("parquet")
@@ -73,6 +82,7 @@ def start_lake_routing(stream: DataFrame, lake_root: str, checkpoint: str,
 def start_dedup(stream: DataFrame, out: str, checkpoint: str,
                 available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     """Pass each record on exactly once into a Parquet table."""
+    use_rocksdb(stream.sparkSession)
     writer = (
         without_redeliveries(stream)
         .select("seq_no", "shard_id", "partition_key", "arrived_at", "data")
@@ -107,6 +117,7 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 def start_type_counts(stream: DataFrame, out: str, checkpoint: str,
                       available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     """Per event type, the count of distinct routed records, kept current."""
+    use_rocksdb(stream.sparkSession)
     routed = route_records(without_redeliveries(stream)).filter(~F.col("dead_letter"))
     counts = routed.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     writer = (
@@ -125,6 +136,7 @@ def start_top_titles(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
     in a later batch or redelivered counts once; per-title counts are then a
     streaming aggregation, and each batch ranks the current counts.
     """
+    use_rocksdb(stream.sparkSession)
     routed = route_records(stream).filter(F.col("event_type").isin(LIKE_TYPES))
     v = parse_object(F.col("line"))
     likes = routed.select(

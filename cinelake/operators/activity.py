@@ -238,3 +238,25 @@ def search_events(searches: DataFrame) -> DataFrame:
         F.lit("search_page").alias("source"),
         F.date_format(F.col("requested_at"), ISO_MILLIS).alias("time"),
     )
+
+
+#: Upper bounds (seconds) of the arrival-lag buckets, with their names.
+LAG_BUCKETS = [(60, "under_1m"), (3600, "1m_to_1h"), (86400, "1h_to_1d")]
+
+
+def arrival_lag(records: DataFrame) -> DataFrame:
+    """Routed records per (event_type, lag bucket), lag = arrival time - event time.
+
+    ``time`` is ISO text with a ``Z`` or zone-less (read as UTC); records
+    whose time does not parse fall in ``no_time``, records stamped after
+    their arrival in ``negative``.
+    """
+    event_time = F.col("time").try_cast("timestamp")
+    lag = (F.unix_micros("arrived_at") - F.unix_micros(event_time)) / F.lit(1e6)
+    bucket = F.when(event_time.isNull(), F.lit("no_time")).when(lag < 0, F.lit("negative"))
+    for bound, name in LAG_BUCKETS:
+        bucket = bucket.when(lag < bound, F.lit(name))
+    bucket = bucket.otherwise(F.lit("over_1d"))
+    return records.groupBy("event_type", bucket.alias("lag_bucket")).agg(
+        F.count(F.lit(1)).alias("records")
+    )

@@ -125,6 +125,13 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.user_activity(users)
 
 
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late routed records land after their event time, per event type, from the lake."""
+    lake = activity_lake(spark, data_dir)
+    routed = read_lake(spark, lake).filter(~F.col("dead_letter"))
+    return act.arrival_lag(act.record_fields(routed.select("event_type", "arrived_at", "line"), ["time"]))
+
+
 def orphan_like_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked ids the cleaned catalog of their content type does not know."""
     likes = liked_records(spark, data_dir, ["imdbID", "user_id"])
@@ -303,3 +310,18 @@ SELECT request_id,
        strftime(timezone('UTC', requested_at), '%Y-%m-%dT%H:%M:%S.%gZ') AS time
 FROM title_searches
 """
+
+ARRIVAL_LAG_PROFILE_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL}),
+t AS (
+    SELECT event_type, arrived_at,
+           TRY_CAST(regexp_replace(j->>'$.time', 'Z$', '') AS TIMESTAMP) AS et
+    FROM r WHERE event_type IS NOT NULL
+),
+l AS (SELECT event_type, et, (epoch_us(arrived_at) - epoch_us(et)) / 1e6 AS lag FROM t)
+SELECT event_type,
+       CASE WHEN et IS NULL THEN 'no_time' WHEN lag < 0 THEN 'negative' WHEN lag < 60 THEN 'under_1m'
+            WHEN lag < 3600 THEN '1m_to_1h' WHEN lag < 86400 THEN '1h_to_1d' ELSE 'over_1d' END AS lag_bucket,
+       count(*) AS records
+FROM l GROUP BY 1, 2
+"""

@@ -73,6 +73,15 @@ def favorites_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(files.commit_snapshot(final, f"{out}/favorites"))
 
 
+def favorite_call_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per favorite call: applied, or failed with the reason (missing email or
+    title, a title no catalog row has, no favorite left to delete)."""
+    session.prepare(spark)
+    changes = read_table(spark, data_dir, "favorite_requests")
+    _, status = fav.apply_changes(_initial(spark, data_dir), changes, title_ids(spark, data_dir))
+    return status
+
+
 def streaming_favorite_changes(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the favorites table current while calls arrive as a stream.
 

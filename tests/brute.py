@@ -92,6 +92,11 @@ def percent_decode(t: str) -> str:
 
 
 def apply_changes(folder: str) -> dict[tuple, str | None]:
+    return fold_changes(folder)[0]
+
+
+def fold_changes(folder: str) -> tuple[dict[tuple, str | None], dict[int, tuple]]:
+    """(final favorites, per change_id (status, reason))."""
     cats = catalogs(folder)
     lowest = {}
     for ct, cat in cats.items():
@@ -100,21 +105,30 @@ def apply_changes(folder: str) -> dict[tuple, str | None]:
             if k not in lowest or rec["imdbID"] < lowest[k]:
                 lowest[k] = rec["imdbID"]
     state = dict(initial_favorites(folder))
+    status = {}
     for r in sorted(rows(folder, "favorite_requests"), key=lambda r: r["change_id"]):
         ct, email, title = r["content_type"], r["email"], r["title"]
         if not email or not title:
+            status[r["change_id"]] = ("failed", "missing_email_or_title")
             continue
         title = percent_decode(title)
         if r["action"] == "add":
             iid = r["imdb_id"] if r["imdb_id"] else lowest.get((ct, title))
             if iid is None:
+                status[r["change_id"]] = ("failed", "unknown_title")
                 continue
             state[(ct, email, iid)] = title
+            status[r["change_id"]] = ("applied", None)
         elif r["action"] == "delete":
             hits = sorted(k[2] for k, t in state.items() if k[0] == ct and k[1] == email and t == title)
             if hits:
                 del state[(ct, email, hits[0])]
-    return state
+                status[r["change_id"]] = ("applied", None)
+            else:
+                status[r["change_id"]] = ("failed", "no_matching_favorite")
+        else:
+            status[r["change_id"]] = ("failed", "unknown_action")
+    return state, status
 
 
 def norm(s: str) -> str:

@@ -109,6 +109,14 @@ def test_favorites_change_apply(spark, request, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_favorite_call_status(spark, request, folder):
+    d = _folder(request, folder)
+    want = brute.fold_changes(d)[1]
+    got = {r["change_id"]: (r["status"], r["reason"]) for r in favorites.favorite_call_status(spark, d).collect()}
+    assert got == want
+
+
 def test_title_id_resolution(spark, sf_dir):
     cats = brute.catalogs(sf_dir)
     low = {}

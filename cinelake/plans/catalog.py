@@ -71,9 +71,10 @@ def run_catalog_etl(spark: SparkSession, raw_path: str, out_dir: str, content_ty
     current = files.current_snapshot(spark, store_root)
     if current is None:
         current = spark.createDataFrame([], catalog.schema)
-    merged = cat.keyed_upsert(current, catalog, ["imdbID"])
+    merged = cat.keyed_upsert(current, catalog, ["imdbID"]).persist()
     files.commit_snapshot(merged.drop("change"), store_root)
     outcomes = {r["change"]: r["n"] for r in merged.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    merged.unpersist()
     stages = cat.stage_counts(raw, content_type).first().asDict()
     return {"table": table, "store": store_root, "load": outcomes, "stages": stages}
 

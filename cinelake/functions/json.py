@@ -40,12 +40,12 @@ def field_is_truthy(v: Column, name: str) -> Column:
     """False when a field is absent, JSON null, false, 0 or "" (JavaScript truthiness)."""
     kind = field_type(v, name)
     as_text = field_text(v, name)
+    numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
     falsy = (
         kind.isNull()
         | (kind == "VOID")
         | ((kind == "BOOLEAN") & (as_text == "false"))
-        | (kind.isin("BIGINT", "DOUBLE", "DECIMAL(38,18)") & (as_text.try_cast("double") == 0))
-        | (kind.startswith("DECIMAL") & (as_text.try_cast("double") == 0))
+        | (numeric & (as_text.try_cast("double") == 0))
         | ((kind == "STRING") & (as_text == ""))
     )
     return ~F.coalesce(falsy, F.lit(False))

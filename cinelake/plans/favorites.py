@@ -44,6 +44,24 @@ def load_initial(spark: SparkSession, seed: DataFrame, out: str) -> dict:
     return {"favorites": snapshot, "rejected": f"{out}/rejected", "summary": f"{out}/load_summary"}
 
 
+def favorites_csv_load(spark: SparkSession, csv_path: str, content_type: str, out: str) -> dict:
+    """Load one favorites CSV file (``email, imdbID, Title``) of a content type.
+
+    Lines are ordered by (file name, position): each file is read whole in
+    one task (quoted line breaks make it unsplittable), where the generated
+    id grows with the line, so a later line replaces an earlier one.
+    """
+    from cinelake.sources.files import catalog_csv_scan
+
+    raw = catalog_csv_scan(spark, csv_path)
+    numbered = raw.select(
+        "*", F.lit(content_type).alias("content_type"),
+        F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line"))
+        .alias("row_no"),
+    )
+    return load_initial(spark, numbered, out)
+
+
 def _initial(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return fav.initial_favorites(read_table(spark, data_dir, "favorite_seed"))

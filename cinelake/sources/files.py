@@ -114,3 +114,28 @@ def publish_keyed(df: DataFrame, key: str, value: str, folder: str, shards: int
         .parquet(folder)
     )
     return folder
+
+
+ITEMS_SCHEMA = ["ITEM_ID", "Title", "Genre"]
+INTERACTIONS_SCHEMA = ["USER_ID", "ITEM_ID", "TIMESTAMP"]
+
+
+def training_data_import(spark: SparkSession, items_path: str, interactions_path: str) -> tuple[DataFrame, DataFrame]:
+    """Read recommender training CSVs under their fixed schemas.
+
+    Columns are taken by header name (a positional schema would silently
+    bind the wrong columns); ``TIMESTAMP`` is parsed with ``try_cast`` and rows
+    it cannot parse keep a NULL for the validator to quarantine.
+    """
+    items = spark.read.options(**CSV_OPTIONS).csv(items_path)
+    interactions = spark.read.options(**CSV_OPTIONS).csv(interactions_path)
+    for df, cols, name in ((items, ITEMS_SCHEMA, "items"), (interactions, INTERACTIONS_SCHEMA, "interactions")):
+        missing = [c for c in cols if c not in df.columns]
+        if missing:
+            raise ValueError(f"{name} file lacks columns: {missing}")
+    return (
+        items.select(*ITEMS_SCHEMA),
+        interactions.select(
+            "USER_ID", "ITEM_ID", F.col("TIMESTAMP").try_cast("bigint").alias("TIMESTAMP")
+        ),
+    )

@@ -69,3 +69,21 @@ def scan_prefixes(spark: SparkSession, prefixes: list[str]) -> DataFrame:
         .parquet(*prefixes)
         .select("seq_no", "line")
     )
+
+
+def manifest_prefixes(spark: SparkSession, manifest_path: str) -> list[str]:
+    """Folder prefixes listed by a report manifest (``fileLocations[].URIPrefixes[]``).
+
+    A manifest is one small JSON document; its prefix list is the only thing
+    brought to the driver.
+    """
+    doc = spark.read.option("multiLine", "true").json(manifest_path)
+    rows = doc.select(F.explode("fileLocations").alias("loc")).select(
+        F.explode("loc.URIPrefixes").alias("prefix")
+    ).collect()
+    return [r["prefix"] for r in rows]
+
+
+def manifest_scan(spark: SparkSession, manifest_path: str) -> DataFrame:
+    """Every lake record under a manifest's prefixes, read recursively."""
+    return scan_prefixes(spark, manifest_prefixes(spark, manifest_path))

@@ -59,3 +59,48 @@ def test_favorites_reload_changes_nothing(spark, sf_dir):
         loaded.withColumn("row_no", F.monotonically_increasing_id())
     )
     assert again.exceptAll(loaded).count() == 0 and loaded.exceptAll(again).count() == 0
+
+
+def test_favorites_csv_load_later_line_wins(spark):
+    from cinelake.plans.favorites import favorites_csv_load
+
+    root = tempfile.mkdtemp(prefix="cinelake-favcsv-")
+    path = os.path.join(root, "favorites.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up favorites lines for the test: a repeated key, a missing id.
+        fh.write('email,imdbID,Title\na@x.io,tt1,"First, title"\nb@x.io,,Gone\na@x.io,tt1,Second\n')
+    report = favorites_csv_load(spark, path, "movie", os.path.join(root, "out"))
+    rows = spark.read.parquet(report["favorites"]).collect()
+    assert [(r["email"], r["imdbID"], r["Title"]) for r in rows] == [("a@x.io", "tt1", "Second")]
+    summary = {r["content_type"]: (r["succeeded"], r["failed"]) for r in spark.read.parquet(report["summary"]).collect()}
+    assert summary["movie"] == (2, 1)
+
+
+def test_training_import_and_merge(spark):
+    from cinelake.operators.recommend import merge_interactions
+
+    root = tempfile.mkdtemp(prefix="cinelake-train-")
+    with open(os.path.join(root, "items.csv"), "w") as fh:
+        fh.write("Genre,ITEM_ID,Title\nDrama,tt1,One\n")
+    with open(os.path.join(root, "inter.csv"), "w") as fh:
+        fh.write("ITEM_ID,USER_ID,TIMESTAMP\ntt1,u1,100\ntt1,u2,bad\n")
+    items, inter = files.training_data_import(spark, os.path.join(root, "items.csv"), os.path.join(root, "inter.csv"))
+    assert items.columns == ["ITEM_ID", "Title", "Genre"] and items.first()["ITEM_ID"] == "tt1"
+    assert sorted((r["USER_ID"], r["TIMESTAMP"]) for r in inter.collect()) == [("u1", 100), ("u2", None)]
+    bulk = inter.withColumn("content_type", F.lit("movie"))
+    live = spark.createDataFrame([("movie", "u3", "tt1", 200)], "content_type string, userId string, itemId string, sentAt long")
+    assert merge_interactions(bulk, live).count() == 3
+
+
+def test_manifest_scan(spark, sf_dir):
+    from cinelake.sources.lake import manifest_scan
+
+    lake = activity.activity_lake(spark, sf_dir)
+    root = tempfile.mkdtemp(prefix="cinelake-manifest-")
+    manifest = os.path.join(root, "manifest.json")
+    with open(manifest, "w") as fh:
+        fh.write('{"fileLocations": [{"URIPrefixes": ["%s"]}], "globalUploadSettings": {"format": "JSON"}}'
+                 % type_folders(lake, ["movies_likes"])[0])
+    got = manifest_scan(spark, manifest)
+    want = scan_prefixes(spark, type_folders(lake, ["movies_likes"]))
+    assert got.count() == want.count() > 0

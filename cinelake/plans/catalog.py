@@ -68,15 +68,31 @@ def run_catalog_etl(spark: SparkSession, raw_path: str, out_dir: str, content_ty
     files.write_csv(catalog, f"{out}/knowledge_base", single_file=False)
 
     store_root = f"{out}/store"
+    snapshot = load_keyed_store(catalog, store_root)
+    load = spark.read.parquet(snapshot).groupBy(F.col("_change").alias("change")).agg(
+        F.count(F.lit(1)).alias("keys")
+    )
+    load.write.mode("overwrite").parquet(f"{out}/load_report")
+    cat.stage_counts(raw, content_type).write.mode("overwrite").parquet(f"{out}/stage_counts")
+    outcomes = {r["change"]: r["keys"] for r in spark.read.parquet(f"{out}/load_report").collect()}
+    stages = spark.read.parquet(f"{out}/stage_counts").first().asDict()
+    return {"table": table, "store": store_root, "load": outcomes, "stages": stages}
+
+
+def load_keyed_store(rows: DataFrame, store_root: str, keys: tuple[str, ...] = ("imdbID",)) -> str:
+    """Upsert ``rows`` into the keyed store as a new snapshot; returns its path.
+
+    Each snapshot row carries ``_change`` (inserted, replaced or unchanged in
+    this load), so the load report is a one-column read of what was written
+    and the merge runs once.
+    """
+    spark = rows.sparkSession
     current = files.current_snapshot(spark, store_root)
     if current is None:
-        current = spark.createDataFrame([], catalog.schema)
-    merged = cat.keyed_upsert(current, catalog, ["imdbID"]).persist()
-    files.commit_snapshot(merged.drop("change"), store_root)
-    outcomes = {r["change"]: r["n"] for r in merged.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-    merged.unpersist()
-    stages = cat.stage_counts(raw, content_type).first().asDict()
-    return {"table": table, "store": store_root, "load": outcomes, "stages": stages}
+        current = spark.createDataFrame([], rows.schema)
+    current = current.drop("_change")
+    merged = cat.keyed_upsert(current, rows, list(keys)).withColumnRenamed("change", "_change")
+    return files.commit_snapshot(merged, store_root)
 
 
 def _etl_query(spark: SparkSession, data_dir: str, content_type: str) -> DataFrame:
@@ -190,15 +206,11 @@ def catalog_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base_raw = ordered.filter(F.col("_line") < half).drop("_line")
     upd_raw = ordered.filter(F.col("_line") >= half).drop("_line")
     root = session.run_folder(spark, "catalog_keyed_upsert")
-    base = cat.clean_catalog(base_raw, "movie")
-    files.commit_snapshot(base, root)
-    stored = files.current_snapshot(spark, root)
-    updates = cat.clean_catalog(upd_raw, "movie")
-    merged = cat.keyed_upsert(stored, updates, ["imdbID"])
-    merged.groupBy("change").agg(F.count(F.lit(1)).alias("keys")).write.mode("overwrite").parquet(
-        f"{root}/_load_report"
-    )
-    path = files.commit_snapshot(merged.drop("change"), root)
+    load_keyed_store(cat.clean_catalog(base_raw, "movie"), root)
+    path = load_keyed_store(cat.clean_catalog(upd_raw, "movie"), root)
+    spark.read.parquet(path).groupBy(F.col("_change").alias("change")).agg(
+        F.count(F.lit(1)).alias("keys")
+    ).write.mode("overwrite").parquet(f"{root}_load_report")
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
 

@@ -26,8 +26,14 @@ def start_favorite_changes(calls: DataFrame, initial: DataFrame, title_ids: Data
     def fold(batch: DataFrame, batch_id: int) -> None:
         earlier = [p for p in files.list_snapshots(spark, snapshots) if int(p.rsplit("v=", 1)[1]) < batch_id]
         current = spark.read.parquet(earlier[-1]) if earlier else initial
-        final, status = apply_changes(current, batch, title_ids)
-        files.commit_snapshot(final, snapshots, version=batch_id)
+        # Only users named in this batch can change: fold their rows, carry
+        # the others over as they are.
+        touched = batch.select("content_type", "email").distinct()
+        users = ["content_type", "email"]
+        affected = current.join(touched, users, "left_semi")
+        untouched = current.join(touched, users, "left_anti")
+        final, status = apply_changes(affected, batch, title_ids)
+        files.commit_snapshot(untouched.unionByName(final), snapshots, version=batch_id)
         status.write.mode("overwrite").parquet(f"{status_root}/batch_id={batch_id:010d}")
 
     writer = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)

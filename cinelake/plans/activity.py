@@ -169,7 +169,10 @@ def like_events_backfill(spark: SparkSession, data_dir: str, send_time: dt.datet
     events = act.backfill_events(seed, F.lit(send_time).cast("timestamp"))
     value = act.event_json(events, ["event_type", "user_id", "imdbID", "title", "time"])
     out = session.run_folder(spark, "like_events_backfill")
-    files.publish_keyed(events.filter("sent").withColumn("value", value), "partition_key", "value", out)
+    files.publish_keyed(events.filter("sent").withColumn("value", value), "partition_key", "value", f"{out}/stream")
+    events.agg(F.count_if("sent").alias("sent"), F.count(F.lit(1)).alias("total")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/report")
     return events
 
 

@@ -341,8 +341,12 @@ def test_approx_nearest_vectors_recall(spark, sf_dir):
         exact[r["vec_id"]].add(r["neighbor_id"])
         if r["rank"] == 5:
             kth[r["vec_id"]] = r["cosine"]
+    from cinelake.operators.vectors import approx_neighbours
+    from cinelake.sources.tables import read_table
+
     approx = defaultdict(list)
-    for r in retrieval.approx_nearest_vectors(spark, sf_dir).collect():
+    # Force the inverted-file path: the test collection is small enough to fit one tile.
+    for r in approx_neighbours(read_table(spark, sf_dir, "embeddings"), exact_below=0).collect():
         approx[r["vec_id"]].append((r["rank"], r["neighbor_id"], r["cosine"]))
     recall = []
     for v, ns in exact.items():

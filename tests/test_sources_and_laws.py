@@ -104,3 +104,22 @@ def test_manifest_scan(spark, sf_dir):
     got = manifest_scan(spark, manifest)
     want = scan_prefixes(spark, type_folders(lake, ["movies_likes"]))
     assert got.count() == want.count() > 0
+
+
+def test_catalog_etl_job_outputs(spark, sf_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="cinelake-etl-"), "movie")
+    report = catalog.run_catalog_etl(spark, os.path.join(sf_dir, "movie_titles.parquet"), out, "movie")
+    table = spark.read.parquet(report["table"])
+    n = table.count()
+    assert report["stages"]["distinct_keys"] == n
+    assert report["load"] == {"inserted": n}
+    items = files.read_csv_text(spark, os.path.join(out, "items_movie.csv"),
+                                "ITEM_ID string, Title string, Genre string, Year string")
+    assert items.exceptAll(table.select("ITEM_ID", "Title", "Genre", "Year")).count() == 0
+    assert items.count() == n
+    corpus = files.read_csv_text(spark, os.path.join(out, "knowledge_base"),
+                                 ", ".join(f"{c} string" for c in table.columns))
+    assert corpus.count() == n
+    again = catalog.load_keyed_store(table, report["store"])
+    changes = {r["_change"] for r in spark.read.parquet(again).select("_change").collect()}
+    assert changes == {"unchanged"}

@@ -6,7 +6,9 @@ user's row with that title and the lowest id, so deletes depend on the order
 of earlier calls; but only on calls of the same user and the same title. The
 fold therefore runs per (content_type, email, title) group, as a JVM-side
 ``aggregate`` over that group's events, and groups are independent, so the
-work spreads across tasks even when one user makes most of the calls.
+work spreads across tasks even when one user makes most of the calls. Within
+a group, the sequence is further cut wherever no favorite is live across the
+cut, so repeated add and delete cycles fold piece by piece.
 """
 
 from __future__ import annotations
@@ -115,7 +117,18 @@ def apply_changes(favorites: DataFrame, changes: DataFrame, title_ids: DataFrame
         deletes.select("content_type", "email", "Title", "seq", F.lit(1).alias("kind"),
                        F.lit(None).cast("string").alias("imdbID"), F.lit(None).cast("bigint").alias("end"))
     )
-    groups = events.groupBy("content_type", "email", "Title").agg(
+    # Cut each (user, title) sequence where no life spans the boundary: a
+    # delete there can only see lives that start after it, so the pieces fold
+    # independently. The running maximum of earlier lives' ends is computed
+    # over the sorted, spillable window, and the fold then holds one piece at
+    # a time instead of the whole sequence.
+    group = ["content_type", "email", "Title"]
+    before = Window.partitionBy(*group).orderBy("seq", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*group).orderBy("seq", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    events = events.withColumn("reach", F.max("end").over(before)).withColumn(
+        "piece", F.sum(F.coalesce(F.col("reach") <= F.col("seq"), F.lit(True)).cast("int")).over(upto)
+    )
+    groups = events.groupBy(*group, "piece").agg(
         F.sort_array(F.collect_list(F.struct("seq", "kind", "imdbID", "end"))).alias("ev")
     )
     # State: live members (imdbID, end) and the outcome of each delete.

@@ -190,3 +190,39 @@ def test_hashed_embedding_is_unit_length(spark):
     chunks = spark.createDataFrame([("a b a",), ("Word",)], "text string")
     for r in rtv.embed_chunks(chunks).collect():
         assert math.isclose(sum(x * x for x in r["embedding"]), 1.0, rel_tol=1e-5)
+
+
+def _simulate(initial, calls):
+    state = dict(initial)
+    for cid, email, action, title, iid in sorted(calls):
+        if action == "add":
+            state[(email, iid)] = title
+        else:
+            hits = sorted(k[1] for k, t in state.items() if k[0] == email and t == title)
+            if hits:
+                del state[(email, hits[0])]
+    return state
+
+
+def test_favorites_fold_matches_simulation_on_random_calls(spark):
+    import random
+
+    rnd = random.Random(7)
+    users, titles, ids = ["a", "b", "hot"], ["T1", "T2", "T3"], ["tt1", "tt2", "tt3", "tt4"]
+    initial = {(u, i): rnd.choice(titles) for u in users for i in ids if rnd.random() < 0.3}
+    calls = []
+    for cid in range(1, 400):
+        u = "hot" if rnd.random() < 0.5 else rnd.choice(users)
+        action = "add" if rnd.random() < 0.55 else "delete"
+        calls.append((cid, u, action, rnd.choice(titles), rnd.choice(ids) if action == "add" else None))
+    # The hot user also cycles add and delete of one id under one title.
+    for k in range(400, 600, 2):
+        calls += [(k, "hot", "add", "T9", "tt9"), (k + 1, "hot", "delete", "T9", None)]
+    base = spark.createDataFrame([("movie", u, i, t) for (u, i), t in initial.items()],
+                                 "content_type string, email string, imdbID string, Title string")
+    ch = spark.createDataFrame([(c, u, a, t, i, "movie") for c, u, a, t, i in calls],
+                               "change_id long, email string, action string, title string, imdb_id string, content_type string")
+    ids_df = spark.createDataFrame([], "content_type string, Title string, imdbID string")
+    final, _ = fav.apply_changes(base, ch, ids_df)
+    got = {(r["email"], r["imdbID"]): r["Title"] for r in final.collect()}
+    assert got == _simulate(initial, calls)

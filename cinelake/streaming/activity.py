@@ -133,10 +133,14 @@ def start_top_titles(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
     """The top liked titles kept current over the stream.
 
     State holds one entry per distinct (type, title, user), so a like repeated
-    in a later batch or redelivered counts once; per-title counts are then a
-    streaming aggregation, and each batch ranks the current counts.
+    in a later batch or redelivered counts once; per-title counts are a
+    streaming aggregation emitted in update mode (only titles whose count
+    changed). Counts never decrease, so the new top ``k`` lies within the
+    previous top ``k`` plus this batch's updated titles: each batch ranks that
+    small set, not every title.
     """
     use_rocksdb(stream.sparkSession)
+    spark = stream.sparkSession
     routed = route_records(stream).filter(F.col("event_type").isin(LIKE_TYPES))
     v = parse_object(F.col("line"))
     likes = routed.select(
@@ -145,17 +149,41 @@ def start_top_titles(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
     pairs = likes.dropDuplicates(["event_type", "title", "user_id"])
     counts = pairs.groupBy("event_type", "title").agg(F.count("user_id").alias("unique_viewers"))
 
-    def rank(batch: DataFrame) -> DataFrame:
-        return _rank_counts(batch, k)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        prev = _previous_snapshot(spark, out, batch_id)
+        changed = batch.select("event_type", "title", "unique_viewers")
+        if prev is not None:
+            changed = changed.unionByName(prev.select("event_type", "title", "unique_viewers"))
+        current = changed.groupBy("event_type", "title").agg(F.max("unique_viewers").alias("unique_viewers"))
+        _rank_counts(current, k).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id:010d}")
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(out, rank))
+        .foreachBatch(merge)
     )
     return _trigger(writer, available_now, interval).start()
 
 
+def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """The newest committed ``batch_id=<n>`` snapshot with ``n`` below ``batch_id``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id:
+                done.append(n)
+    if not done:
+        return None
+    return spark.read.parquet(f"{out.rstrip('/')}/batch_id={max(done):010d}")
+
+
 def _rank_counts(counts: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
 

@@ -60,7 +60,9 @@ def test_cleaning_is_idempotent(spark, sf_dir):
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
 
 
-def test_catalog_record_listing(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_record_listing(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     got = {(r["content_type"], r["imdbID"]): r["record"] for r in catalog.catalog_record_listing(spark, sf_dir).collect()}
     assert len(got) == sum(len(c) for c in cats.values())
@@ -74,7 +76,9 @@ def test_catalog_record_listing(spark, sf_dir):
                 assert record[f] == want, (ct, k, f, record[f], want)
 
 
-def test_catalog_sample_rows(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_sample_rows(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     got = sorted((r["content_type"], r["rank"], r["imdbID"]) for r in catalog.catalog_sample_rows(spark, sf_dir).collect())
     want = []
@@ -84,13 +88,17 @@ def test_catalog_sample_rows(spark, sf_dir):
     assert got == sorted(want)
 
 
-def test_keyed_upsert_equals_full_clean(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_keyed_upsert_equals_full_clean(spark, request, folder):
+    sf_dir = _folder(request, folder)
     merged = catalog.catalog_keyed_upsert(spark, sf_dir)
     full = catalog.movie_catalog_etl(spark, sf_dir).select(*catalog.UPSERT_COLUMNS)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
-def test_catalog_item_export(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_item_export(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     got = sorted(tuple(r) for r in catalog.catalog_item_export(spark, sf_dir).collect())
     want = sorted(
@@ -117,7 +125,9 @@ def test_favorite_call_status(spark, request, folder):
     assert got == want
 
 
-def test_title_id_resolution(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_title_id_resolution(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     low = {}
     for ct, cat in cats.items():
@@ -130,7 +140,9 @@ def test_title_id_resolution(spark, sf_dir):
         assert got[r["change_id"]] == (iid, iid is not None)
 
 
-def test_favorites_with_posters_and_lists(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_favorites_with_posters_and_lists(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     fav = brute.initial_favorites(sf_dir)
     got = {(r["content_type"], r["email"], r["imdbID"]): r["poster"]
@@ -175,7 +187,9 @@ def test_search_tiers(spark, request, folder):
                 assert (b["source"], b["match_tier"], b["imdbID"]) == ("catalog", tier, w["tiers"][tier]["imdbID"])
 
 
-def test_search_reports(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_search_reports(spark, request, folder):
+    sf_dir = _folder(request, folder)
     batch = {r["request_id"]: r for r in search.title_search_batch(spark, sf_dir).collect()}
     want = brute.search(sf_dir)
     counts = defaultdict(int)
@@ -195,7 +209,9 @@ def test_search_reports(spark, sf_dir):
     assert got_u == {k: (v[0], len(v[1])) for k, v in unmatched.items()}
 
 
-def test_title_lookups(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_title_lookups(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     by_name = {r["request_id"]: r for r in search.title_lookup_by_name(spark, sf_dir).collect()}
     for r in brute.rows(sf_dir, "title_searches"):
@@ -212,7 +228,9 @@ def test_title_lookups(spark, sf_dir):
         assert got["Title"] == (rec["Title"] if rec else None)
 
 
-def test_genre_similarity(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_genre_similarity(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     got = defaultdict(list)
     for r in recommend.genre_similarity(spark, sf_dir).collect():
@@ -232,7 +250,9 @@ def test_genre_similarity(spark, sf_dir):
             assert [(a, b) for a, b, _ in sorted(got[(ct, i)])] == [(a, b) for a, b, _ in want], (ct, i)
 
 
-def test_similar_items_and_user_recommendations(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_similar_items_and_user_recommendations(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     co, users = brute.cooccurrence(sf_dir)
     sets = {ct: {k: brute.genre_set(v["Genre"]) for k, v in cat.items()} for ct, cat in cats.items()}
@@ -263,7 +283,9 @@ def test_similar_items_and_user_recommendations(spark, sf_dir):
         assert [j for _, j in sorted(recs.get((ct, u), []))] == [j for _, j in want], (ct, u)
 
 
-def test_recommendations_enriched(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_recommendations_enriched(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     base = {(r["content_type"], r["user_id"], r["rank"]): r for r in recommend.user_recommendations(spark, sf_dir).collect()}
     got = {(r["content_type"], r["user_id"], r["rank"]): r for r in recommend.recommendations_enriched(spark, sf_dir).collect()}
@@ -358,7 +380,9 @@ def test_approx_nearest_vectors_recall(spark, sf_dir):
     assert sum(recall) / len(recall) >= 0.9
 
 
-def test_knowledge_base_chunks_embeddings_edges(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_knowledge_base_chunks_embeddings_edges(spark, request, folder):
+    sf_dir = _folder(request, folder)
     cats = brute.catalogs(sf_dir)
     docs = {}
     for ct, cat in cats.items():

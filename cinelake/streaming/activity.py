@@ -3,10 +3,11 @@
 All jobs read the stream as files (``readStream``), keep their progress in a
 checkpoint folder and run until the source is drained with an
 ``availableNow`` trigger, or continuously with a processing-time trigger.
-Redelivered copies share a ``seq_no`` and an ``arrived_at``; they are dropped
-with a watermark on ``arrived_at`` bounded by the stream's retention (a copy
-can never arrive after the original has left the stream), so the dedup state
-stays bounded however long the job runs.
+Redelivered copies share a ``seq_no``; they are dropped exactly, with one
+state entry per ``seq_no`` on the RocksDB state store. When the source
+guarantees arrival order, passing ``retention`` bounds that state with a
+watermark on ``arrived_at`` (a copy cannot arrive after the original has left
+the stream); without that guarantee a watermark could drop late originals.
 """
 
 from __future__ import annotations
@@ -52,8 +53,15 @@ def stream_path(path: str) -> str:
     return path
 
 
-def without_redeliveries(stream: DataFrame, retention: str = STREAM_RETENTION) -> DataFrame:
-    """Drop redelivered copies (same ``seq_no``) with state bounded by the retention."""
+def without_redeliveries(stream: DataFrame, retention: str | None = None) -> DataFrame:
+    """Drop redelivered copies (same ``seq_no``).
+
+    Exact by default. With ``retention`` (e.g. :data:`STREAM_RETENTION`) the
+    state is bounded by a watermark on ``arrived_at``; use it only for
+    sources that deliver in arrival order.
+    """
+    if retention is None:
+        return stream.dropDuplicates(["seq_no"])
     return stream.withWatermark("arrived_at", retention).dropDuplicatesWithinWatermark(["seq_no"])
 
 
@@ -62,14 +70,15 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def start_lake_routing(stream: DataFrame, lake_root: str, checkpoint: str,
-                       available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
+                       available_now: bool = True, interval: str = "60 seconds",
+                       retention: str | None = None) -> StreamingQuery:
     """Land every record once: routed ones in their type folder, dead letters apart.
 
     A single file sink partitioned by (kind, event_type) commits each batch
     atomically through its log, so a restart neither repeats nor loses records.
     """
     use_rocksdb(stream.sparkSession)
-    routed = route_records(without_redeliveries(stream))
+    routed = route_records(without_redeliveries(stream, retention))
     writer = (
         lake_rows(routed).writeStream.format("parquet")
         .partitionBy(*LAKE_PARTITIONS)
@@ -80,11 +89,12 @@ def start_lake_routing(stream: DataFrame, lake_root: str, checkpoint: str,
 
 
 def start_dedup(stream: DataFrame, out: str, checkpoint: str,
-                available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
+                available_now: bool = True, interval: str = "60 seconds",
+                retention: str | None = None) -> StreamingQuery:
     """Pass each record on exactly once into a Parquet table."""
     use_rocksdb(stream.sparkSession)
     writer = (
-        without_redeliveries(stream)
+        without_redeliveries(stream, retention)
         .select("seq_no", "shard_id", "partition_key", "arrived_at", "data")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -115,10 +125,11 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_type_counts(stream: DataFrame, out: str, checkpoint: str,
-                      available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
+                      available_now: bool = True, interval: str = "60 seconds",
+                      retention: str | None = None) -> StreamingQuery:
     """Per event type, the count of distinct routed records, kept current."""
     use_rocksdb(stream.sparkSession)
-    routed = route_records(without_redeliveries(stream)).filter(~F.col("dead_letter"))
+    routed = route_records(without_redeliveries(stream, retention)).filter(~F.col("dead_letter"))
     counts = routed.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     writer = (
         counts.writeStream.outputMode("complete")

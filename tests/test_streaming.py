@@ -69,7 +69,10 @@ def run_dir(spark):
     return session.run_folder(spark, "stream-test")
 
 
-def test_lake_routing_restart(spark, sf_dir, duck, run_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_lake_routing_restart(spark, request, folder, run_dir):
+    sf_dir = request.getfixturevalue(folder)
+    duck = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     source, rest = staged_source(os.path.join(sf_dir, "activity_log.parquet"))
     run_twice(spark, source, rest,
               lambda s: jobs.start_lake_routing(s, f"{run_dir}/lake", f"{run_dir}/ck"))
@@ -77,19 +80,28 @@ def test_lake_routing_restart(spark, sf_dir, duck, run_dir):
     assert_same(got, duck, activity.ACTIVITY_LAKE_ROUTING_SQL)
 
 
-def test_redelivery_dedup_restart(spark, sf_dir, duck, run_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_redelivery_dedup_restart(spark, request, folder, run_dir):
+    sf_dir = request.getfixturevalue(folder)
+    duck = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     source, rest = staged_source(os.path.join(sf_dir, "activity_log.parquet"))
     run_twice(spark, source, rest, lambda s: jobs.start_dedup(s, f"{run_dir}/out", f"{run_dir}/ck"))
     assert_same(spark.read.parquet(f"{run_dir}/out"), duck, activity.STREAM_REDELIVERY_DEDUP_SQL)
 
 
-def test_type_counts_restart(spark, sf_dir, duck, run_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_type_counts_restart(spark, request, folder, run_dir):
+    sf_dir = request.getfixturevalue(folder)
+    duck = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     source, rest = staged_source(os.path.join(sf_dir, "activity_log.parquet"))
     run_twice(spark, source, rest, lambda s: jobs.start_type_counts(s, f"{run_dir}/out", f"{run_dir}/ck"))
     assert_same(jobs.latest_snapshot(spark, f"{run_dir}/out"), duck, activity.EVENT_TYPE_COUNTS_SQL)
 
 
-def test_top_titles_restart(spark, sf_dir, duck, run_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_top_titles_restart(spark, request, folder, run_dir):
+    sf_dir = request.getfixturevalue(folder)
+    duck = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     source, rest = staged_source(os.path.join(sf_dir, "activity_log.parquet"))
     run_twice(spark, source, rest, lambda s: jobs.start_top_titles(s, f"{run_dir}/out", f"{run_dir}/ck"))
     assert_same(jobs.latest_snapshot(spark, f"{run_dir}/out"), duck, activity.TOP_LIKED_TITLES_SQL)
@@ -106,3 +118,10 @@ def test_favorite_changes_restart(spark, request, folder, run_dir):
     got = {(r["content_type"], r["email"], r["imdbID"]): r["Title"]
            for r in files.current_snapshot(spark, f"{run_dir}/favorites").collect()}
     assert got == brute.apply_changes(d)
+
+
+def test_bounded_dedup_on_ordered_source(spark, sf_dir, duck, run_dir):
+    source, rest = staged_source(os.path.join(sf_dir, "activity_log.parquet"))
+    run_twice(spark, source, rest, lambda s: jobs.start_dedup(
+        s, f"{run_dir}/out", f"{run_dir}/ck", retention=jobs.STREAM_RETENTION))
+    assert_same(spark.read.parquet(f"{run_dir}/out"), duck, activity.STREAM_REDELIVERY_DEDUP_SQL)

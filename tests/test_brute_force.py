@@ -344,7 +344,10 @@ def brute_history(spark, d):
     return read_table(spark, d, "watch_history")
 
 
-def test_approx_unique_viewers_error_bound(spark, sf_dir, duck):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_unique_viewers_error_bound(spark, request, folder):
+    sf_dir = _folder(request, folder)
+    duck = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     from tests.compare import duck_rows
 
     exact = duck_rows(duck, activity.TOP_LIKED_TITLES_SQL.replace("WHERE rank <= 10", "WHERE true"))
@@ -356,7 +359,9 @@ def test_approx_unique_viewers_error_bound(spark, sf_dir, duck):
         assert abs(got[k] - n) <= (1 if n <= 20 else 0.05 * n), (k, got[k], n)
 
 
-def test_approx_nearest_vectors_recall(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_nearest_vectors_recall(spark, request, folder):
+    sf_dir = _folder(request, folder)
     exact = defaultdict(set)
     kth = {}
     for r in retrieval.vector_nearest_neighbors(spark, sf_dir).collect():
@@ -454,7 +459,10 @@ def test_event_envelope_publish(spark, request, folder):
                                        else json.dumps(want["event_type"]))
 
 
-def test_report_dataset_import(spark, sf_dir, duck):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_report_dataset_import(spark, request, folder):
+    sf_dir = _folder(request, folder)
+    duck = request.getfixturevalue("duck" if folder == "sf_dir" else "duck_odd")
     from tests.compare import assert_same
 
     sql = f"""

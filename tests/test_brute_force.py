@@ -300,7 +300,9 @@ def test_recommendations_enriched(spark, request, folder):
             assert got[k]["Poster"] == (rec["Poster"] if k[0] == "movie" else None)
 
 
-def test_learned_similar_items_beats_popularity(spark, sf_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_learned_similar_items_beats_popularity(spark, request, folder):
+    sf_dir = _folder(request, folder)
     from pyspark.sql import functions as F
 
     from cinelake.operators.recommend import accepted_interactions

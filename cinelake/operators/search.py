@@ -53,36 +53,49 @@ def exact_hits(queries: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def _suffixes(titles: DataFrame, anchored: bool) -> DataFrame:
+    """Title keys as searchable suffixes with their start ``pos`` (0 = the whole key)."""
     if anchored:
-        return titles.select("content_type", "imdbID", "Title", F.col("key").alias("s"))
+        return titles.select("content_type", "imdbID", "Title", F.lit(0).alias("pos"), F.col("key").alias("s"))
     return titles.select(
         "content_type", "imdbID", "Title",
-        F.explode(
+        F.posexplode(
             F.transform(F.sequence(F.lit(1), F.greatest(F.length("key"), F.lit(1))),
                         lambda i: F.substring(F.col("key"), i, 1 << 30))
-        ).alias("s"),
+        ).alias("pos", "s"),
     ).filter(F.length("s") > 0)
 
 
-def start_hits(queries: DataFrame, titles: DataFrame, anchored: bool) -> DataFrame:
-    """Per distinct (content_type, q): lowest id whose key starts with (``anchored``)
-    or contains q."""
-    suffixes = _suffixes(titles, anchored)
+def start_hits(queries: DataFrame, titles: DataFrame, prefix: bool = True, contains: bool = True) -> DataFrame:
+    """Per distinct (content_type, q): the lowest id whose key starts with q
+    (``prefix``) and the lowest id whose key contains q (``contains``).
+
+    Both come from one suffix expansion: a prefix match is a match of the
+    suffix at position 0, so ``min_by`` ordered by that suffix's id (NULL
+    elsewhere) gives the prefix hit. Prefix search alone expands only the
+    whole keys.
+    """
+    suffixes = _suffixes(titles, anchored=not contains)
+    hit = F.struct("imdbID", "Title")
+    aggs = []
+    if prefix:
+        aggs.append(F.min_by(hit, F.when(F.col("pos") == 0, F.col("imdbID"))).alias("prefix"))
+    if contains:
+        aggs.append(F.min_by(hit, F.col("imdbID")).alias("contains"))
     short_keys = suffixes.select(
-        "content_type", "imdbID", "Title",
+        "content_type", "imdbID", "Title", "pos",
         F.explode(
             F.transform(F.sequence(F.lit(1), F.least(F.length("s"), F.lit(SHORT))),
                         lambda n: F.substring(F.col("s"), 1, n))
         ).alias("q"),
     )
-    short_best = _lowest(short_keys, ["content_type", "q"])
+    short_best = short_keys.groupBy("content_type", "q").agg(*aggs)
     short_q = queries.filter(F.length("q") <= SHORT)
     short_hits = short_q.join(short_best, ["content_type", "q"], "inner")
 
     long_q = queries.filter(F.length("q") > SHORT).withColumn("p", F.substring("q", 1, SHORT))
     long_s = suffixes.filter(F.length("s") > SHORT).withColumn("p", F.substring("s", 1, SHORT))
     long_pairs = long_q.join(long_s, ["content_type", "p"], "inner").filter(F.col("s").startswith(F.col("q")))
-    long_hits = _lowest(long_pairs.select("content_type", "q", "imdbID", "Title"), ["content_type", "q"])
+    long_hits = long_pairs.groupBy("content_type", "q").agg(*aggs)
     return short_hits.unionByName(long_hits)
 
 
@@ -92,14 +105,12 @@ def tier_hits(requests: DataFrame, catalogs: DataFrame, tiers: list[str] = TIERS
     queries = requests.filter(F.col("q").isNotNull() & (F.col("q") != "")).select(
         "content_type", "q"
     ).distinct()
-    finders = {
-        "exact": lambda: exact_hits(queries, titles),
-        "prefix": lambda: start_hits(queries, titles, anchored=True),
-        "contains": lambda: start_hits(queries, titles, anchored=False),
-    }
+    keys = ["content_type", "q"]
     out = queries
-    for name in tiers:
-        out = out.join(finders[name]().withColumnRenamed("hit", name), ["content_type", "q"], "left")
+    if "exact" in tiers:
+        out = out.join(exact_hits(queries, titles).withColumnRenamed("hit", "exact"), keys, "left")
+    if "prefix" in tiers or "contains" in tiers:
+        out = out.join(start_hits(queries, titles, "prefix" in tiers, "contains" in tiers), keys, "left")
     return out
 
 

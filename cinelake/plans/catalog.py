@@ -214,6 +214,25 @@ def catalog_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
 
+def catalog_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys inserted, replaced and left unchanged when the later half of each
+    raw catalog (file order) is loaded into a store holding the earlier half."""
+    session.prepare(spark)
+    parts = []
+    for ct in ("movie", "series"):
+        ordered = with_line_number(raw_catalog(spark, data_dir, ct))
+        half = ordered.agg(F.count(F.lit(1))).first()[0] // 2
+        root = session.run_folder(spark, f"{ct}_load_outcomes")
+        load_keyed_store(cat.clean_catalog(ordered.filter(F.col("_line") < half).drop("_line"), ct), root)
+        path = load_keyed_store(cat.clean_catalog(ordered.filter(F.col("_line") >= half).drop("_line"), ct), root)
+        parts.append(
+            spark.read.parquet(path).groupBy(F.col("_change").alias("change")).agg(
+                F.count(F.lit(1)).alias("keys")
+            ).select(F.lit(ct).alias("content_type"), "change", "keys")
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a raw title catalog and load it.")
     parser.add_argument("--content-type", choices=["movie", "series"], required=True)

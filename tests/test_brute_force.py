@@ -108,6 +108,25 @@ def test_catalog_item_export(spark, request, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_load_outcomes(spark, request, folder):
+    d = _folder(request, folder)
+    want = defaultdict(int)
+    for ct, table, clean in (("movie", "movie_titles", brute.clean_movies), ("series", "series_titles", brute.clean_series)):
+        raw = brute.rows(d, table)
+        first, second = clean(raw[: len(raw) // 2]), clean(raw[len(raw) // 2:])
+        for k in set(first) | set(second):
+            if k not in second:
+                want[(ct, "unchanged")] += 1
+            elif k not in first:
+                want[(ct, "inserted")] += 1
+            else:
+                same = all(_close(first[k][c], second[k][c]) for c in second[k])
+                want[(ct, "unchanged" if same else "replaced")] += 1
+    got = {(r["content_type"], r["change"]): r["keys"] for r in catalog.catalog_load_outcomes(spark, d).collect()}
+    assert got == dict(want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_favorites_change_apply(spark, request, folder):
     d = _folder(request, folder)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cinelake.session import materialize
 
+#: Links that one task joins in memory.
+TASK_LINKS = 1 << 16
+
 #: A node's links are dealt over so many tasks, as one node may have a link to every other.
 SALTS = 16
 
@@ -31,7 +34,7 @@ def roots_of(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _joined_locally(links: DataFrame) -> DataFrame:
-    """Replace the links within each partition by one from every node to its smallest neighbour there."""
+    """Replace stored links, task by task, by one from every node to the smallest that it reaches within the task."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
@@ -40,7 +43,7 @@ def _joined_locally(links: DataFrame) -> DataFrame:
             a, b = roots_of(a, b)
         yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
-    return links.mapInArrow(join, "a long, b long")
+    return links.repartition(1 + links.count() // TASK_LINKS).mapInArrow(join, "a long, b long")
 
 
 def _through_lowest(links: DataFrame, larger: bool) -> DataFrame:
@@ -64,11 +67,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     either way, or lead from a node to itself. The number of passes grows
     with the logarithm of a component's size.
     """
-    links = materialize(_joined_locally(links.filter("a != b").select("a", "b")), "links")
+    links = materialize(links.filter("a != b").select("a", "b"), "links")
+    links = materialize(_joined_locally(links), "links")
     while True:
         # Done when every node has one link, to a node that has none.
         rows, nodes = links.agg(F.count("*"), F.countDistinct("a")).first()
         if rows == nodes and links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         links = _through_lowest(_through_lowest(links, larger=True), larger=False)
-        links = materialize(_joined_locally(links), "links")
+        links = materialize(_joined_locally(materialize(links, "links")), "links")

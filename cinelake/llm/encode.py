@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from cinelake.llm.words import _IS_SPACE, as_strings, text_bytes
 
 #: Most pieces remembered per worker, to bound its memory; further ones are encoded again when met.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
 
 _UNUSUAL_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{180E}\\x{2000}-\\x{200F}\\x{2028}-\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}\\x{1C}-\\x{1F}]"
 

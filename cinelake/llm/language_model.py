@@ -29,7 +29,7 @@ MAX_BITS, BITS_PER_ENTRY, HASHES, BASE = 1 << 29, 8, 4, 1.5
 LEVELS = 96
 
 #: The most frequent words, whose exact counts every worker gets; the others' are joined.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 16
 
 #: The filter is built in so many parts, each from the n-grams whose hash starts alike.
 PARTS = 256

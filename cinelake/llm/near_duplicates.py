@@ -33,8 +33,8 @@ MINHASHES = 2 * SIGNATURES * PER_SIGNATURE
 #: 0.85, 32 minhashes have fewer with a probability of 0.000002.
 LEAST_EQUAL = 17
 
-#: Documents, or shingles in full comparisons, that one block of a large group holds.
-BLOCK, BLOCK_SHINGLES = 2048, 1 << 20
+#: Documents that one block of a key's documents holds; documents and shingles in full comparisons.
+BLOCK, GROUP_BLOCK, BLOCK_SHINGLES = 2048, 512, 1 << 20
 
 
 def describe(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     groups = groups.select(F.col("node").alias("doc_id"), "root").union(groups.select("root", "root").distinct())
     sized = groups.join(members, "doc_id").groupBy("root").agg(F.sum("n_shingles").alias("n"), F.count("*").alias("docs"))
-    large = materialize(sized.select("root", F.ceil(F.greatest(F.col("n") / BLOCK_SHINGLES, F.col("docs") / BLOCK)).alias("n")).filter("n > 1"), "large-groups")
+    large = materialize(sized.select("root", F.ceil(F.greatest(F.col("n") / BLOCK_SHINGLES, F.col("docs") / GROUP_BLOCK)).alias("n")).filter("n > 1"), "large-groups")
     met = in_blocks(groups, "root", "doc_id", large).join(docs.select("doc_id", "text"), "doc_id")
     met = met.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
     roots = connected_components(met.select("root", "low", "high", "doc_id", "text").mapInArrow(_confirmed(percent), "a long, b long"))

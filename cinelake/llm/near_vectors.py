@@ -25,7 +25,7 @@ from cinelake.session import materialize
 #: Vectors that train the codebooks; the index itself holds every vector.
 SAMPLE = 8192
 
-#: Vectors per cell that the codebooks' size aims at, and the most that one block compares at a time.
+#: Vectors of one label per cell that the codebooks' size aims at, and the most that one block compares at a time.
 PER_CELL, BLOCK = 2048, 1024
 
 
@@ -142,7 +142,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998
     # Equal vectors are one class, named after the smallest; only classes are searched.
     classes = materialize(marked.filter("sound").groupBy("set_a", "set_b").agg(
         F.min("vec_id").alias("class"), F.count("*").alias("copies"), F.min_by(F.struct("label", "embedding"), "vec_id").alias("v")), "vector-classes")
-    count = classes.count()
+    count = classes.groupBy("v.label").count().agg(F.max("count")).first()[0]
     everything = marked.select("vec_id", "set_a", "set_b").join(
         classes.filter("copies > 1").select("set_a", "set_b", "class", "copies"), ["set_a", "set_b"], "left").select(
         "vec_id", F.coalesce("class", "vec_id").alias("class"), F.coalesce("copies", F.lit(1)).alias("copies"))
@@ -150,7 +150,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     sample = classes.select("v.embedding").orderBy(F.xxhash64("class")).limit(SAMPLE).toArrow().column(0)
-    index = MultiIndex(unit(_stack(sample)), min(math.ceil(math.sqrt(count / PER_CELL)) + 1, len(sample)), cosine, recall)
+    index = MultiIndex(unit(_stack(sample)), min(max(2, math.ceil(math.sqrt(count / PER_CELL))), len(sample)), cosine, recall)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +164,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998
     kinds = {f.name: f.dataType.simpleString() for f in vectors.schema}
     placed = classes.select(F.col("class").alias("vec_id"), "copies", "v.label", "v.embedding").mapInArrow(
         visit, f"vec_id long, copies long, label {kinds['label']}, cell long, lives boolean, embedding {kinds['embedding']}")
-    placed = materialize(placed.withColumn("key", F.xxhash64("label", "cell")).drop("label", "cell"), "vector-cells")
+    placed = placed.withColumn("key", F.xxhash64("label", "cell")).drop("label", "cell")
     large = materialize(placed.groupBy("key").count().filter(F.col("count") > BLOCK).select(
         "key", F.ceil(F.col("count") / BLOCK).alias("n")), "large-cells")
     met = in_blocks(placed, "key", "vec_id", large).repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")

@@ -99,7 +99,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, filled = TaskContext.get().partitionId() << 36, 0
-        shards = bounded(batches, "text")
+        shards = bounded(batches, "text", 16 << 20)
         shard = next(shards, None)
         while shard is not None:
             following = next(shards, None)

@@ -34,17 +34,17 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(vocabulary, control, payload) of unsigned 32-bit ids."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order))
-    ranks = rank[place]
+    counts = np.bincount(ids)
+    vocabulary = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), "<u4")
+    rank[vocabulary] = np.arange(len(vocabulary))
+    ranks = rank[ids]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     payload = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[:len(ids)] = extra
     control = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    return distinct[order].astype("<u4"), np.bitwise_or.reduce(control, axis=1).astype(np.uint8), payload
+    return vocabulary.astype("<u4"), np.bitwise_or.reduce(control, axis=1).astype(np.uint8), payload
 
 
 def unpack_ids(vocabulary: np.ndarray, control: np.ndarray, payload: np.ndarray, count: int) -> np.ndarray:
@@ -67,7 +67,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(bounded(batches, "text")):
+        for number, batch in enumerate(bounded(batches, "text", 16 << 20)):
             ids, bounds = encoder(tokenizer).encode(batch.column("text"))
             ids = np.insert(ids, bounds[1:], end_id)
             vocabulary, control, payload = pack_ids(ids)

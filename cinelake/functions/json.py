@@ -19,7 +19,10 @@ def parse_object(text: Column | str) -> Column:
     """The text parsed as a variant when it is a JSON object; NULL for bad JSON,
     ``null``, arrays, scalars and empty text."""
     text = col_of(text)
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    # The parser ignores what follows a value; inside a list and an object nothing may follow.
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull())
+    return F.when(text.rlike(_OBJECT_START) & alone, F.try_parse_json(text))
 
 
 def field_text(v: Column, name: str) -> Column:

@@ -178,8 +178,8 @@ def backfill_events(seed: DataFrame, send_time: Column) -> DataFrame:
 
 
 def event_json(df: DataFrame, fields: list[str]) -> Column:
-    """The listed columns as one JSON object text (NULL fields omitted)."""
-    return F.to_json(F.struct(*[F.col(f) for f in fields]))
+    """The listed columns as one JSON object text (NULL fields as null)."""
+    return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
 
 
 def build_envelopes(requests: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def build_lake(spark: SparkSession, log_path: str, lake_root: str) -> str:
 
 
 def activity_lake(spark: SparkSession, data_dir: str) -> str:
-    """The lake of a data folder's activity log, built once per session root."""
+    """The lake of a data folder's activity log, built anew when the log's files change."""
     session.prepare(spark)
     log_path = table_path(data_dir, "activity_log")
-    key = (session.shared_root(spark), log_path)
+    key = (session.shared_root(spark), session.input_version(spark, log_path))
     if key not in _LAKES:
         _LAKES[key] = build_lake(spark, log_path, session.run_folder(spark, "activity_lake"))
     return _LAKES[key]

@@ -32,12 +32,13 @@ def cleaned_catalog(spark: SparkSession, data_dir: str, content_type: str) -> Da
     """The cleaned catalog table of one content type.
 
     Downstream jobs read the cleaned table, as they would read the ETL's
-    output: it is cleaned from the raw table once per shared root and
+    output: it is cleaned from the raw table once per shared root and state of its files and
     written under it, so lookups, search, favorites and the knowledge base
     scan a small keyed table instead of repeating the dedup shuffle.
     """
     session.prepare(spark)
-    key = (session.shared_root(spark), table_path(data_dir, RAW_TABLES[content_type]), content_type)
+    raw = table_path(data_dir, RAW_TABLES[content_type])
+    key = (session.shared_root(spark), session.input_version(spark, raw), content_type)
     if key not in _TABLES:
         path = session.run_folder(spark, f"{content_type}_catalog_table")
         cleaned = cat.clean_catalog(raw_catalog(spark, data_dir, content_type), content_type)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -58,6 +59,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file of these tables is added, removed or rewritten."""
+    jvm, seen = spark.sparkContext._jvm, []
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -53,7 +53,11 @@ def single_csv_file(spark: SparkSession, folder: str, target: str) -> str:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
     dest = jvm.org.apache.hadoop.fs.Path(target)
-    fs.rename(parts[0], dest)
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    replace = spark.sparkContext._gateway.new_array(option, 1)
+    replace[0] = option.OVERWRITE  # a later run replaces the file of an earlier one, or fails
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(parts[0]), fs.makeQualified(dest), replace)
     return target
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import empty_to_null, percent_decode
+from cinelake.operators.activity import ISO_MILLIS
 
 KEY = ["content_type", "email", "imdbID"]
 # Sequence number of rows present before the first call.
@@ -82,6 +83,34 @@ def resolve_titles(requests: DataFrame, title_ids: DataFrame, title_col: str = "
     ).drop(ids["content_type"]).drop("_rt")
 
 
+def checked_calls(changes: DataFrame, *kept: str) -> DataFrame:
+    """The calls with their title decoded and ``valid``: whether they name a user and a title."""
+    calls = changes.select(
+        "change_id", "content_type", "email", "action", "imdb_id",
+        percent_decode(F.col("title")).alias("title"), *kept,
+    )
+    valid = (F.col("email").isNotNull() & (F.col("email") != "") &
+             F.col("title").isNotNull() & (F.col("title") != ""))
+    return calls.withColumn("valid", valid)
+
+
+def identified_adds(calls: DataFrame, title_ids: DataFrame) -> DataFrame:
+    """The valid add calls with the ``imdbID`` they store; those without one fail."""
+    adds = resolve_titles(calls.filter(F.col("valid") & (F.col("action") == "add")), title_ids)
+    return adds.withColumn("imdbID", F.coalesce(empty_to_null("imdb_id"), F.col("resolved_id")))
+
+
+def add_events(changes: DataFrame, title_ids: DataFrame) -> DataFrame:
+    """The like event that the front end sends for every add that succeeds."""
+    adds = identified_adds(checked_calls(changes, "requested_at"), title_ids).filter(F.col("imdbID").isNotNull())
+    kind = F.when(F.col("content_type") == "movie", F.lit("movies_likes")).otherwise(F.lit("series_likes"))
+    return adds.select(
+        "change_id", kind.alias("event_type"), F.col("email").alias("user_id"), "imdbID", "title",
+        F.lit("like").alias("action"), F.lit("frontend").alias("source"),
+        F.date_format("requested_at", ISO_MILLIS).alias("time"),
+    )
+
+
 def apply_changes(favorites: DataFrame, changes: DataFrame, title_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply ordered add/delete calls; return (favorites, per-call status).
 
@@ -89,15 +118,8 @@ def apply_changes(favorites: DataFrame, changes: DataFrame, title_ids: DataFrame
     ``title_ids``: ``content_type, Title, imdbID`` with one row per title
     (see :func:`lowest_id_per_title`).
     """
-    calls = changes.select(
-        "change_id", "content_type", "email", "action", "imdb_id",
-        percent_decode(F.col("title")).alias("title"),
-    )
-    valid = (F.col("email").isNotNull() & (F.col("email") != "") &
-             F.col("title").isNotNull() & (F.col("title") != ""))
-    calls = calls.withColumn("valid", valid)
-    adds = resolve_titles(calls.filter(F.col("valid") & (F.col("action") == "add")), title_ids)
-    adds = adds.withColumn("imdbID", F.coalesce(empty_to_null("imdb_id"), F.col("resolved_id")))
+    calls = checked_calls(changes)
+    adds = identified_adds(calls, title_ids)
     good_adds = adds.filter(F.col("imdbID").isNotNull())
 
     # Each put starts a life of (user, id) under one title; the next put of the

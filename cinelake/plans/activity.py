@@ -143,13 +143,14 @@ def orphan_like_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_dataset_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's five-column like datasets, read from the lake's like folders.
 
-    Every file under the folder prefixes is read recursively (``event_type=``
-    or bare-type folder names alike), deduplicated by ``seq_no`` and
-    snapshotted for the report.
+    Every file under the folder prefixes is read recursively, deduplicated by
+    ``seq_no`` and snapshotted for the report. Folders named by the bare type
+    count as well; a like type without records has no folder.
     """
     lake = activity_lake(spark, data_dir)
     fields = ["event_type", "user_id", "imdbID", "time", "title"]
-    records = scan_prefixes(spark, type_folders(lake, act.LIKE_TYPES)).dropDuplicates(["seq_no"])
+    folders = type_folders(lake, act.LIKE_TYPES) + [f"{lake}/{t}" for t in act.LIKE_TYPES]
+    records = scan_prefixes(spark, folders).dropDuplicates(["seq_no"])
     dataset = act.record_fields(records, fields).select(*fields)
     snap = files.commit_snapshot(dataset, session.run_folder(spark, "report_dataset"))
     return spark.read.parquet(snap)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinelake import session
 from cinelake.operators import catalog as cat
 from cinelake.sources import files
-from cinelake.sources.tables import read_ordered, read_table, table_path
+from cinelake.sources.tables import read_ordered, read_ordered_csv, read_table, table_path
 
 RAW_TABLES = {"movie": "movie_titles", "series": "series_titles"}
 
@@ -47,15 +47,22 @@ def cleaned_catalog(spark: SparkSession, data_dir: str, content_type: str) -> Da
     return spark.read.parquet(_TABLES[key])
 
 
-def run_catalog_etl(spark: SparkSession, raw_path: str, out_dir: str, content_type: str) -> dict:
+def run_catalog_etl(spark: SparkSession, raw_path: str, out_dir: str, content_type: str, raw_format: str = "parquet") -> dict:
     """The catalog ETL job: clean, write the keyed table, export, load the store.
 
     The cleaned table is written once and every later step reads it back, so
-    the raw scan and the dedup shuffle run once for four outputs.
+    the raw scan and the dedup shuffle run once for four outputs. Every run
+    writes a new version folder and leaves earlier ones as they are; the
+    report names the paths. ``raw_format`` is ``parquet`` or ``csv`` (header
+    files, every column text).
     """
     session.prepare(spark)
-    out = out_dir.rstrip("/")
-    raw = read_ordered(spark, raw_path)
+    out = files.new_version(spark, out_dir)
+    if raw_format == "csv":
+        # Written once, as a quoted line break keeps a CSV file in one task on every read.
+        raw = session.materialize(read_ordered_csv(spark, raw_path), f"{content_type}_raw")
+    else:
+        raw = read_ordered(spark, raw_path)
     cleaned = cat.clean_catalog(raw, content_type)
     table = f"{out}/catalog"
     cleaned.sortWithinPartitions("imdbID").write.mode("overwrite").parquet(table)
@@ -64,11 +71,10 @@ def run_catalog_etl(spark: SparkSession, raw_path: str, out_dir: str, content_ty
     features = cat.item_features(catalog, content_type).drop("content_type")
     if content_type != "movie":
         features = features.drop("Year")
-    files.write_csv(features, f"{out}/_items", single_file=True)
-    files.single_csv_file(spark, f"{out}/_items", f"{out}/items_{content_type}.csv")
-    files.write_csv(catalog, f"{out}/knowledge_base", single_file=False)
+    items = files.write_csv(features, f"{out}/items_{content_type}.csv")
+    corpus = files.write_csv(catalog, f"{out}/knowledge_base")
 
-    store_root = f"{out}/store"
+    store_root = f"{out_dir.rstrip('/')}/store"
     snapshot = load_keyed_store(catalog, store_root)
     load = spark.read.parquet(snapshot).groupBy(F.col("_change").alias("change")).agg(
         F.count(F.lit(1)).alias("keys")
@@ -77,7 +83,7 @@ def run_catalog_etl(spark: SparkSession, raw_path: str, out_dir: str, content_ty
     cat.stage_counts(raw, content_type).write.mode("overwrite").parquet(f"{out}/stage_counts")
     outcomes = {r["change"]: r["keys"] for r in spark.read.parquet(f"{out}/load_report").collect()}
     stages = spark.read.parquet(f"{out}/stage_counts").first().asDict()
-    return {"table": table, "store": store_root, "load": outcomes, "stages": stages}
+    return {"table": table, "items": items, "knowledge_base": corpus, "store": store_root, "load": outcomes, "stages": stages}
 
 
 def load_keyed_store(rows: DataFrame, store_root: str, keys: tuple[str, ...] = ("imdbID",)) -> str:
@@ -133,7 +139,7 @@ def catalog_item_export(spark: SparkSession, data_dir: str) -> DataFrame:
     for ct in ("movie", "series"):
         rows = cat.item_features(cleaned_catalog(spark, data_dir, ct), ct)
         folder = f"{out}/{ct}"
-        files.write_csv(rows, folder, single_file=True)
+        files.write_csv(rows, folder)
         back = files.read_csv_text(spark, folder, schema)
         diff = rows.exceptAll(back).limit(1).count() + back.exceptAll(rows).limit(1).count()
         if diff:
@@ -237,11 +243,12 @@ def catalog_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a raw title catalog and load it.")
     parser.add_argument("--content-type", choices=["movie", "series"], required=True)
-    parser.add_argument("--input", required=True, help="raw catalog (Parquet, read in file order)")
+    parser.add_argument("--input", required=True, help="raw catalog, read in file order")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the raw catalog")
     parser.add_argument("--output", required=True, help="output folder")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"{args.content_type}-catalog-etl").getOrCreate()
-    print(run_catalog_etl(spark, args.input, args.output, args.content_type))
+    print(run_catalog_etl(spark, args.input, args.output, args.content_type, args.format))
 
 
 if __name__ == "__main__":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake import session
 from cinelake.operators import favorites as fav
+from cinelake.operators.activity import event_json
 from cinelake.operators.users import normalize_emails
 from cinelake.plans.catalog import cleaned_catalog
 from cinelake.sources import files
@@ -100,6 +101,16 @@ def favorite_call_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status
 
 
+def favorite_like_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A like event for every title that a user adds with success, published by user."""
+    session.prepare(spark)
+    events = session.materialize(
+        fav.add_events(read_table(spark, data_dir, "favorite_requests"), title_ids(spark, data_dir)), "favorite_like_events")
+    value = event_json(events, ["event_type", "user_id", "imdbID", "title", "action", "source", "time"])
+    files.publish_keyed(events.withColumn("value", value), "user_id", "value", session.run_folder(spark, "favorite_like_stream"))
+    return events
+
+
 def streaming_favorite_changes(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the favorites table current while calls arrive as a stream.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -54,11 +53,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = shared_root(spark)
     sep = "" if root.endswith("/") else "/"
     path = f"{root}{sep}{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def input_version(spark: SparkSession, *paths: str) -> str:
     """Changes whenever a file of these tables is added, removed or rewritten."""
     jvm, seen = spark.sparkContext._jvm, []

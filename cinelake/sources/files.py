@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # CSV options that make text survive a write and a read unchanged: doubled
 # quotes inside quoted fields, embedded line breaks, outer spaces kept.
+# Two noncharacters, which Unicode bars from text, stand for NULL when a file is read.
+NULL_MARK = "\uffff\ufffe"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -26,39 +28,27 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def catalog_csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a raw header CSV with every column as text.
+    """Read a raw header CSV with every column as text; unquoted empty fields are NULL, quoted ones "".
 
     ``multiLine`` keeps quoted line breaks inside one record but makes a file
     unsplittable; turn it off for large files known to have none.
     """
-    opts = dict(CSV_OPTIONS, multiLine=str(multiline).lower(), inferSchema="false")
+    opts = dict(CSV_OPTIONS, multiLine=str(multiline).lower(), inferSchema="false", nullValue=NULL_MARK)
     return spark.read.options(**opts).csv(path)
 
 
-def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> str:
-    """Write a header CSV folder. ``single_file`` writes one part file.
-
-    ``repartition(1)`` (not ``coalesce``) keeps the upstream plan parallel and
-    only funnels the final write through one task.
-    """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+def write_csv(df: DataFrame, folder: str) -> str:
+    """Write a header CSV folder in parallel; every part file has the header."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
     return folder
 
 
-def single_csv_file(spark: SparkSession, folder: str, target: str) -> str:
-    """Move the one part file of ``folder`` (written by this job) to ``target``."""
-    jvm, fs, p = _hadoop(spark, folder)
-    parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    dest = jvm.org.apache.hadoop.fs.Path(target)
-    option = jvm.org.apache.hadoop.fs.Options.Rename
-    replace = spark.sparkContext._gateway.new_array(option, 1)
-    replace[0] = option.OVERWRITE  # a later run replaces the file of an earlier one, or fails
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(parts[0]), fs.makeQualified(dest), replace)
-    return target
+def new_version(spark: SparkSession, root: str) -> str:
+    """A folder ``v=<n>`` of ``root`` that no earlier run has written to."""
+    jvm, fs, p = _hadoop(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    last = max((int(n[2:]) for n in names if n.startswith("v=")), default=-1)
+    return f"{root.rstrip('/')}/v={last + 1:010d}"
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -67,7 +57,7 @@ def read_csv_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
     The writer quotes empty text (``""``) and leaves NULL fields empty; a
     ``nullValue`` that never occurs keeps the two apart on the way back.
     """
-    return spark.read.options(**CSV_OPTIONS, nullValue="\u0000").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, nullValue=NULL_MARK).schema(schema).csv(path)
 
 
 def list_snapshots(spark: SparkSession, root: str) -> list[str]:

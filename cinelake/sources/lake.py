@@ -2,20 +2,32 @@
 
 Layout under a lake root (Hive-style partition folders, Parquet files)::
 
-    kind=events/event_type=<type>/   seq_no, arrived_at, line
-    kind=errors/event_type=__HIVE_DEFAULT_PARTITION__/   seq_no, arrived_at, line, reason
+    kind=events/folder=<type>/   seq_no, arrived_at, event_type, line
+    kind=errors/folder=unusable/   seq_no, arrived_at, line, reason
+
+An event type that cannot name a folder (empty, or too long for a file
+system) gets one named by its hash; the column in the files keeps it exactly.
 
 Both the batch writer and the streaming file sink write this layout; reading
 through the root honours the streaming sink's commit log, so files of failed
-attempts are never seen, and a filter on ``event_type`` prunes folders.
+attempts are never seen, and asking for event types reads only their folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LAKE_PARTITIONS = ["kind", "event_type"]
+from cinelake.session import folder_exists
+
+LAKE_PARTITIONS = ["kind", "folder"]
+LONGEST_NAME = 60
+
+
+def folder_name(event_type: Column) -> Column:
+    """The lake folder of an event type: its name, or the name's hash where that is no safe folder name."""
+    plain = event_type.rlike(f"^[A-Za-z_][A-Za-z0-9_-]{{0,{LONGEST_NAME - 1}}}$") & ~event_type.startswith("_")
+    return F.when(plain, event_type).otherwise(F.concat(F.lit("type-"), F.sha2(event_type, 256)))
 
 
 def lake_rows(routed: DataFrame) -> DataFrame:
@@ -24,6 +36,7 @@ def lake_rows(routed: DataFrame) -> DataFrame:
         "seq_no", "arrived_at", "line", "reason",
         F.when(F.col("dead_letter"), F.lit("errors")).otherwise(F.lit("events")).alias("kind"),
         "event_type",
+        F.when(F.col("dead_letter"), F.lit("unusable")).otherwise(folder_name(F.col("event_type"))).alias("folder"),
     )
 
 
@@ -45,7 +58,8 @@ def read_lake(spark: SparkSession, root: str, event_types: list[str] | None = No
     if errors:
         df = df.filter(F.col("kind") == "errors")
     elif event_types is not None:
-        df = df.filter((F.col("kind") == "events") & F.col("event_type").isin(event_types))
+        folders = [folder_name(F.lit(t)) for t in event_types]
+        df = df.filter((F.col("kind") == "events") & F.col("folder").isin(folders) & F.col("event_type").isin(event_types))
     return df.select(
         "seq_no", "arrived_at", "event_type",
         (F.col("kind") == "errors").alias("dead_letter"), "reason", "line",
@@ -55,20 +69,24 @@ def read_lake(spark: SparkSession, root: str, event_types: list[str] | None = No
 def type_folders(root: str, event_types: list[str]) -> list[str]:
     """Folder prefixes of the given types, as a report manifest would list them."""
     base = root.rstrip("/")
-    return [f"{base}/kind=events/event_type={t}" for t in event_types]
+    return [f"{base}/kind=events/folder={t}" for t in event_types]
 
 
-def scan_prefixes(spark: SparkSession, prefixes: list[str]) -> DataFrame:
-    """Every lake file under the prefixes, recursively, whatever the folder naming.
+def scan_prefixes(spark: SparkSession, prefixes: list[str], format: str = "parquet") -> DataFrame:
+    """Every lake record under the prefixes as ``seq_no, line``, recursively, whatever the folder naming.
 
-    Accepts ``event_type=<type>`` folders and folders named by the bare type
-    alike: the event type is taken from the record, not from the path.
+    The event type is taken from the record, not from the path. Prefixes
+    without a folder are passed over, as a type that no record has yet gets
+    none. ``format`` is ``parquet``, or ``json`` for files of one JSON record
+    a line, as a delivery stream writes them; those have no ``seq_no`` (NULL).
     """
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .parquet(*prefixes)
-        .select("seq_no", "line")
-    )
+    found = [p for p in prefixes if folder_exists(spark, p)]
+    if not found:
+        return spark.createDataFrame([], "seq_no bigint, line string")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if format == "json":
+        return reader.text(found).select(F.lit(None).cast("bigint").alias("seq_no"), F.col("value").alias("line"))
+    return reader.parquet(*found).select("seq_no", "line")
 
 
 def manifest_prefixes(spark: SparkSession, manifest_path: str) -> list[str]:
@@ -85,5 +103,12 @@ def manifest_prefixes(spark: SparkSession, manifest_path: str) -> list[str]:
 
 
 def manifest_scan(spark: SparkSession, manifest_path: str) -> DataFrame:
-    """Every lake record under a manifest's prefixes, read recursively."""
-    return scan_prefixes(spark, manifest_prefixes(spark, manifest_path))
+    """Every lake record under a manifest's prefixes, read recursively.
+
+    The manifest's ``globalUploadSettings.format`` says whether the files are
+    ``JSON`` lines; without it they are Parquet.
+    """
+    doc = spark.read.option("multiLine", "true").json(manifest_path)
+    settings = doc.schema["globalUploadSettings"].dataType.names if "globalUploadSettings" in doc.columns else []
+    named = doc.select(F.lower("globalUploadSettings.format")).first()[0] if "format" in settings else None
+    return scan_prefixes(spark, manifest_prefixes(spark, manifest_path), named or "parquet")

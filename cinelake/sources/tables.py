@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.sources.files import catalog_csv_scan
+
 #: Name of the column :func:`read_ordered` adds: (file name, row index within the file).
 FILE_ORDER = "_file_order"
 
@@ -36,5 +38,18 @@ def read_ordered(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_ordered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw header CSV as text and keep each row's place as ``_file_order``.
+
+    Quoted line breaks keep a file in one task, where generated ids grow with
+    the line. They order the rows of a file, but are no row numbers.
+    """
+    df = catalog_csv_scan(spark, path)
+    return df.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("row")).alias(FILE_ORDER),
+    )
+
+
 def order_col() -> Column:
     return F.col(FILE_ORDER)

@@ -393,8 +393,8 @@ def test_approx_nearest_vectors_recall(spark, request, folder):
     from cinelake.sources.tables import read_table
 
     approx = defaultdict(list)
-    # Force the inverted-file path: the test collection is small enough to fit one tile.
-    for r in approx_neighbours(read_table(spark, sf_dir, "embeddings"), exact_below=0).collect():
+    # Half of the collection is enough for most of the true neighbours.
+    for r in approx_neighbours(read_table(spark, sf_dir, "embeddings"), visit=350).collect():
         approx[r["vec_id"]].append((r["rank"], r["neighbor_id"], r["cosine"]))
     recall = []
     for v, ns in exact.items():

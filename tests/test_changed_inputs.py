@@ -1,12 +1,17 @@
 """Jobs see changed inputs within one session; odd records and reruns are handled."""
 
+import json
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from cinelake.functions.json import parse_object
 from cinelake.operators.retrieval import assemble_fragments
-from cinelake.plans import activity
+from cinelake.operators.recommend import answer_requests
+from cinelake.operators.vectors import approx_neighbours
+from cinelake.plans import activity, catalog, favorites
 from cinelake.session import run_folder
-from cinelake.sources.files import single_csv_file, write_csv
+from cinelake.sources.files import catalog_csv_scan, write_csv
 
 
 def test_type_counts_follow_the_log(spark):
@@ -33,9 +38,60 @@ def test_a_character_cut_between_fragments_ends_no_answer(spark):
     assert answers == {1: "caf�", 2: "fine"}
 
 
-def test_a_second_export_replaces_the_first(spark):
-    out = run_folder(spark, "export")
-    for value in ("first", "second"):
-        write_csv(spark.createDataFrame([(value,)], "v string"), f"{out}/parts", single_file=True)
-        single_csv_file(spark, f"{out}/parts", f"{out}/items.csv")
-    assert [r.v for r in spark.read.csv(f"{out}/items.csv", header=True).collect()] == ["second"]
+def test_catalog_job_reads_csv_and_follows_changes(spark, sf_dir):
+    out = run_folder(spark, "catalog_job")
+    raw = spark.read.parquet(f"{sf_dir}/series_titles.parquet").coalesce(1)
+    write_csv(raw, f"{out}/raw.csv")
+    report = catalog.run_catalog_etl(spark, f"{out}/raw.csv", f"{out}/series", "series", "csv")
+    expected = catalog.run_catalog_etl(spark, f"{sf_dir}/series_titles.parquet", f"{out}/other", "series")
+    first, same = spark.read.parquet(report["table"]), spark.read.parquet(expected["table"])
+    assert first.exceptAll(same).isEmpty() and first.count() == same.count() > 0
+    write_csv(raw.withColumn("Title", F.lit("Renamed")), f"{out}/changed.csv")
+    again = catalog.run_catalog_etl(spark, f"{out}/changed.csv", f"{out}/series", "series", "csv")
+    for path in (again["items"], again["knowledge_base"]):
+        assert {r.Title for r in catalog_csv_scan(spark, path).select("Title").collect()} == {"Renamed"}
+    assert {r.Title for r in spark.read.parquet(again["table"]).select("Title").collect()} == {"Renamed"}
+
+
+def test_odd_event_types_reach_the_lake(spark):
+    """Made-up records: an empty type, a very long one and one of signs; no series is liked."""
+    types = ["", "x" * 300, "a/b=c %", "movies_likes"]
+    folder = run_folder(spark, "odd_types")
+    rows = [(i, "s", "p", json.dumps({"event_type": t, "title": "T"})) for i, t in enumerate(types)]
+    log = spark.createDataFrame(rows, "seq_no long, shard_id string, partition_key string, data string")
+    log.withColumn("arrived_at", F.lit("2024-03-01 10:00:00").cast("timestamp")).write.parquet(f"{folder}/activity_log.parquet")
+    expected = {t: 1 for t in types}
+    assert {r.event_type: r.events for r in activity.event_type_counts(spark, folder).collect()} == expected
+    assert {r.event_type: r.events for r in activity.streaming_event_type_counts(spark, folder).collect()} == expected
+    assert {r.event_type for r in activity.activity_lake_routing(spark, folder).collect()} == set(types)
+    assert [r.title for r in activity.report_dataset_import(spark, folder).collect()] == ["T"]
+
+
+def test_every_vector_gets_its_neighbours_from_small_groups(spark):
+    """Vectors in groups of two, far apart: the nearest cells alone hold too few."""
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(300, 16))
+    rows = [(i, (centres[i // 2] + rng.normal(size=16) * 0.001).tolist()) for i in range(600)]
+    found = approx_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), visit=60, cell=4).toPandas()
+    assert (found.groupby("vec_id").size() == 5).all() and found.vec_id.nunique() == 600
+    assert not found.duplicated(["vec_id", "neighbor_id"]).any()
+    nearest = found[found["rank"] == 1]
+    assert (nearest.neighbor_id == (nearest.vec_id ^ 1)).mean() > 0.95
+
+
+def test_like_events_are_the_applied_adds(spark, sf_dir):
+    events = favorites.favorite_like_events(spark, sf_dir)
+    calls = spark.read.parquet(f"{sf_dir}/favorite_requests.parquet").filter("action = 'add'").select("change_id")
+    applied = favorites.favorite_call_status(spark, sf_dir).filter("status = 'applied'").join(calls, "change_id").select("change_id")
+    assert events.select("change_id").exceptAll(applied).isEmpty() and events.count() == applied.count() > 0
+    assert events.filter("imdbID is null or time not rlike '^[0-9-]{10}T[0-9:]{8}[.][0-9]{3}Z$'").isEmpty()
+
+
+def test_requests_get_as_many_items_as_they_ask_for(spark):
+    near = spark.createDataFrame([("movie", "a", r, f"t{r}", 1.0 / r) for r in (1, 2, 3)],
+                                 "content_type string, anchor_id string, rank int, item_id string, score double")
+    asked = [(1, "a", 2), (2, "a", 100), (3, "a", 0), (4, "a", 101), (5, "", 5), (6, None, 0), (7, "unknown", 5)]
+    requests = spark.createDataFrame([(n, "movie", a, k) for n, a, k in asked], "line_no long, content_type string, anchor_id string, num_results int")
+    got = {r.line_no: (r["count"], r["items"] and [i.item_id for i in r["items"]], r.bad_fields) for r in answer_requests(requests, near).collect()}
+    assert got == {1: (2, ["t1", "t2"], []), 2: (3, ["t1", "t2", "t3"], []), 3: (0, None, ["num_results"]), 4: (0, None, ["num_results"]),
+                   5: (0, None, ["anchor_id"]), 6: (0, None, ["anchor_id", "num_results"]), 7: (0, [], [])}

@@ -23,7 +23,7 @@ def test_csv_round_trip_keeps_text(spark):
     ]
     df = spark.createDataFrame(rows, "ITEM_ID string, Title string, Genre string, Plot string")
     folder = os.path.join(tempfile.mkdtemp(prefix="cinelake-csv-"), "out")
-    files.write_csv(df, folder, single_file=True)
+    files.write_csv(df, folder)
     back = files.read_csv_text(spark, folder, "ITEM_ID string, Title string, Genre string, Plot string")
     assert sorted(back.collect()) == sorted(df.collect())
     raw = files.catalog_csv_scan(spark, folder)
@@ -99,11 +99,18 @@ def test_manifest_scan(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="cinelake-manifest-")
     manifest = os.path.join(root, "manifest.json")
     with open(manifest, "w") as fh:
-        fh.write('{"fileLocations": [{"URIPrefixes": ["%s"]}], "globalUploadSettings": {"format": "JSON"}}'
+        fh.write('{"fileLocations": [{"URIPrefixes": ["%s"]}], "globalUploadSettings": {"format": "PARQUET"}}'
                  % type_folders(lake, ["movies_likes"])[0])
     got = manifest_scan(spark, manifest)
     want = scan_prefixes(spark, type_folders(lake, ["movies_likes"]))
     assert got.count() == want.count() > 0
+    # The same records as files of one JSON record a line, under a folder named by the type.
+    want.select("line").write.text(os.path.join(root, "movies_likes/2024/03"))
+    with open(os.path.join(root, "lines.json"), "w") as fh:
+        fh.write('{"fileLocations": [{"URIPrefixes": ["%s", "%s"]}], "globalUploadSettings": {"format": "JSON"}}'
+                 % (os.path.join(root, "movies_likes"), os.path.join(root, "absent")))
+    lines = manifest_scan(spark, os.path.join(root, "lines.json")).select("line")
+    assert lines.exceptAll(want.select("line")).isEmpty() and lines.count() == want.count()
 
 
 def test_catalog_etl_job_outputs(spark, sf_dir):
@@ -113,11 +120,11 @@ def test_catalog_etl_job_outputs(spark, sf_dir):
     n = table.count()
     assert report["stages"]["distinct_keys"] == n
     assert report["load"] == {"inserted": n}
-    items = files.read_csv_text(spark, os.path.join(out, "items_movie.csv"),
+    items = files.read_csv_text(spark, report["items"],
                                 "ITEM_ID string, Title string, Genre string, Year string")
     assert items.exceptAll(table.select("ITEM_ID", "Title", "Genre", "Year")).count() == 0
     assert items.count() == n
-    corpus = files.read_csv_text(spark, os.path.join(out, "knowledge_base"),
+    corpus = files.read_csv_text(spark, report["knowledge_base"],
                                  ", ".join(f"{c} string" for c in table.columns))
     assert corpus.count() == n
     again = catalog.load_keyed_store(table, report["store"])

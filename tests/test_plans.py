@@ -33,7 +33,7 @@ def test_lake_reports_prune_folders_and_columns(spark, sf_dir):
     text = plan_text(activity.top_liked_titles(spark, sf_dir))
     assert "PartitionFilters: [isnotnull(kind" in text and "movies_likes" in text
     assert "folder" in text.split("PartitionFilters: ", 1)[1].split("\n")[0]
-    assert "ReadSchema: struct<event_type:string,line:string>" in text
+    assert "ReadSchema: struct<line:string,event_type:string>" in text
     assert "WindowGroupLimit" in text
     counts = plan_text(activity.event_type_counts(spark, sf_dir))
     assert "ReadSchema: struct<>" in counts

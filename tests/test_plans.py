@@ -36,4 +36,4 @@ def test_lake_reports_prune_folders_and_columns(spark, sf_dir):
     assert "ReadSchema: struct<line:string,event_type:string>" in text
     assert "WindowGroupLimit" in text
     counts = plan_text(activity.event_type_counts(spark, sf_dir))
-    assert "ReadSchema: struct<>" in counts
+    assert "ReadSchema: struct<event_type:string>" in counts

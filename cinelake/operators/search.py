@@ -5,15 +5,13 @@ over (requests x titles):
 
 * exact: join on the normalised title;
 * prefix and substring: every catalog title contributes its suffixes (all of
-  them for substring search, only the whole title for prefix search). A query
-  of up to ``SHORT`` characters matches a suffix whose first ``len(q)``
-  characters equal it, so those keys are pre-aggregated to the lowest id per
-  key and joined exactly. A longer query is joined on its first ``SHORT``
-  characters and checked with ``startswith``.
-
-Within a tier the lowest ``imdbID`` wins; ties are impossible because ids are
-unique per catalog. Every join keys on (content_type, text), so work spreads
-by text.
+  them for substring search, only the whole title for prefix search), each
+  under its openings of ``OPENINGS`` characters. A query is joined on its
+  longest such opening and checked with ``startswith``.
+
+Only titles that a query meets are grouped. Within a tier the lowest
+``imdbID`` wins; ties are impossible because ids are unique per catalog.
+Every join keys on (content_type, text), so work spreads by text.
 """
 
 from __future__ import annotations
@@ -22,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import norm_text
+from cinelake.session import materialize
 
-#: Queries up to this many characters are answered from pre-aggregated keys.
-SHORT = 8
+#: Lengths of the openings that queries and suffixes are joined on.
+OPENINGS = [1, 2, 3, 4, 5, 6, 7, 8, 16, 32, 64]
 TIERS = ["exact", "prefix", "contains"]
 
 
@@ -48,8 +47,8 @@ def _lowest(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def exact_hits(queries: DataFrame, titles: DataFrame) -> DataFrame:
     """Per distinct (content_type, q): lowest id whose key equals q."""
-    best = _lowest(titles.withColumnRenamed("key", "q"), ["content_type", "q"])
-    return queries.join(best, ["content_type", "q"], "inner")
+    keys = ["content_type", "q"]
+    return _lowest(titles.withColumnRenamed("key", "q").join(queries, keys, "left_semi"), keys)
 
 
 def _suffixes(titles: DataFrame, anchored: bool) -> DataFrame:
@@ -81,30 +80,21 @@ def start_hits(queries: DataFrame, titles: DataFrame, prefix: bool = True, conta
         aggs.append(F.min_by(hit, F.when(F.col("pos") == 0, F.col("imdbID"))).alias("prefix"))
     if contains:
         aggs.append(F.min_by(hit, F.col("imdbID")).alias("contains"))
-    short_keys = suffixes.select(
-        "content_type", "imdbID", "Title", "pos",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.least(F.length("s"), F.lit(SHORT))),
-                        lambda n: F.substring(F.col("s"), 1, n))
-        ).alias("q"),
-    )
-    short_best = short_keys.groupBy("content_type", "q").agg(*aggs)
-    short_q = queries.filter(F.length("q") <= SHORT)
-    short_hits = short_q.join(short_best, ["content_type", "q"], "inner")
-
-    long_q = queries.filter(F.length("q") > SHORT).withColumn("p", F.substring("q", 1, SHORT))
-    long_s = suffixes.filter(F.length("s") > SHORT).withColumn("p", F.substring("s", 1, SHORT))
-    long_pairs = long_q.join(long_s, ["content_type", "p"], "inner").filter(F.col("s").startswith(F.col("q")))
-    long_hits = long_pairs.groupBy("content_type", "q").agg(*aggs)
-    return short_hits.unionByName(long_hits)
+    fits = F.filter(F.array(*map(F.lit, OPENINGS)), lambda n: n <= F.length("s"))
+    openings = suffixes.select("*", F.explode(F.transform(fits, lambda n: F.substring(F.col("s"), 1, n))).alias("opening"))
+    longest = F.array_max(F.filter(F.array(*map(F.lit, OPENINGS)), lambda n: n <= F.length("q")))
+    asked = queries.withColumn("opening", F.substring(F.col("q"), 1, longest))
+    met = openings.join(asked, ["content_type", "opening"]).filter(F.col("s").startswith(F.col("q")))
+    return met.groupBy("content_type", "q").agg(*aggs)
 
 
 def tier_hits(requests: DataFrame, catalogs: DataFrame, tiers: list[str] = TIERS) -> DataFrame:
     """Per distinct (content_type, q): the best hit of each tier (NULL when none)."""
     titles = searchable_titles(catalogs)
-    queries = requests.filter(F.col("q").isNotNull() & (F.col("q") != "")).select(
+    # Stored, so Spark knows their size and joins accordingly.
+    queries = materialize(requests.filter(F.col("q").isNotNull() & (F.col("q") != "")).select(
         "content_type", "q"
-    ).distinct()
+    ).distinct(), "search_queries")
     keys = ["content_type", "q"]
     out = queries
     if "exact" in tiers:

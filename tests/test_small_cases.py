@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -226,3 +227,27 @@ def test_favorites_fold_matches_simulation_on_random_calls(spark):
     final, _ = fav.apply_changes(base, ch, ids_df)
     got = {(r["email"], r["imdbID"]): r["Title"] for r in final.collect()}
     assert got == _simulate(initial, calls)
+
+
+def test_searches_of_every_length(spark):
+    rng = random.Random(4)
+    titles = {f"t{i:03}": "".join(rng.choice("ab") for _ in range(rng.randint(1, 90))) for i in range(60)}
+    asked = {t[a:a + n] for t in titles.values() for a in (0, rng.randint(0, len(t) - 1)) for n in (1, 3, 8, 9, 16, 17, 40, 64, 70)}
+    rows = spark.createDataFrame([("movie", i, t, t) for i, t in titles.items()], "content_type string, imdbID string, Title string, key string")
+    found = srch.start_hits(spark.createDataFrame([("movie", q) for q in asked | {"c", "abc"}], "content_type string, q string"), rows).collect()
+    assert {r["q"] for r in found} == asked
+    for r in found:
+        assert r["contains"]["imdbID"] == min(i for i, t in titles.items() if r["q"] in t)
+        assert (r["prefix"] and r["prefix"]["imdbID"]) == min((i for i, t in titles.items() if t.startswith(r["q"])), default=None)
+
+
+def test_genre_neighbours_with_short_lists(spark):
+    rng = random.Random(6)
+    genres = {f"t{i:03}": set(rng.sample("ABCDE", rng.randint(1, 4))) for i in range(70)}
+    rows = spark.createDataFrame([("movie", i, ", ".join(sorted(g))) for i, g in genres.items()], "content_type string, imdbID string, Genre string")
+    found = {(r["imdbID"], r["rank"]): r["other_imdbID"] for r in rec.genre_neighbours(rows, k=4).collect()}
+    expected = {}
+    for i, own in genres.items():
+        near = sorted((-len(own & g) / len(own | g), o) for o, g in genres.items() if o != i and own & g)
+        expected |= {(i, rank): o for rank, (_, o) in enumerate(near[:4], 1)}
+    assert found == expected

@@ -24,13 +24,13 @@ from cinelake.llm.components import connected_components, roots_of
 from cinelake.llm.words import bounded, mix, shingles, whole_groups
 from cinelake.session import materialize
 
-#: Signatures per collection and minhashes per signature. Two documents of similarity 0.85 share
-#: no key with a probability of 2 * (1 - 0.85 ** 2) ** 8 = 0.00007.
+#: Signatures per collection and minhashes per signature. Two documents of similarity 0.8 share
+#: no key with a probability of 2 * (1 - 0.8 ** 2) ** 8 = 0.0006 (at 0.85: 0.00007).
 SIGNATURES, PER_SIGNATURE = 8, 2
 MINHASHES = 2 * SIGNATURES * PER_SIGNATURE
 
 #: Equal minhashes that a shared key's documents need to be compared in full; at a similarity of
-#: 0.85, 32 minhashes have fewer with a probability of 0.000002.
+#: 0.8, 32 minhashes have fewer with a probability of 0.00014 (at 0.85: 0.000004).
 LEAST_EQUAL = 17
 
 #: Documents that one block of a key's documents holds; documents and shingles in full comparisons.

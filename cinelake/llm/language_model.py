@@ -2,9 +2,9 @@
 
 The filter stores counts without storing n-grams: one that was seen c times
 is entered at levels 1, 2, ... up to the logarithm of c, and a reader probes
-level after level until one is missing. All counts thus fit into a fixed
-number of bits, which every worker gets. Where a corpus has more n-grams than
-the bits can hold, the lowest count that the levels resolve rises with it.
+level after level until one is missing. The filter grows with the number of
+n-grams and holds all of them. Every worker gets it while it is small; a larger
+one stays in parts, and the n-grams of the texts are sent to them.
 
 The model mixes each word's share after the word before it with its overall
 share. The mixing weight is the share of training tokens whose word pair
@@ -14,20 +14,24 @@ occurs again, the usual estimate of how often a new text repeats known pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import bounded, hash_words, mix, split_words, whole_groups
 from cinelake.session import materialize
 
-#: Size of the filter in bits (64 MB), its bits per entry and hashes, and the ratio of neighbouring levels.
-MAX_BITS, BITS_PER_ENTRY, HASHES, BASE = 1 << 29, 8, 4, 1.5
+#: The filter's bits per entry and hashes, and the ratio of neighbouring levels.
+BITS_PER_ENTRY, HASHES, BASE = 8, 4, 1.5
 LEVELS = 96
 
+#: The most bits of a filter that every worker gets (64 MB).
+SENT_BITS = 1 << 29
+
 #: The most frequent words, whose exact counts every worker gets; the others' are joined.
 FREQUENT = 1 << 16
 
@@ -51,9 +55,16 @@ def grams(found: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mix(found, 1), mix(mix(before, 2) ^ found, 3)
 
 
-def level_of(count: np.ndarray, lowest: int) -> np.ndarray:
-    """The quantised logarithm of a count; 0 below ``lowest``."""
-    return np.where(count >= lowest, 1 + np.floor(np.log(np.maximum(count / lowest, 1)) / math.log(BASE) + 1e-9), 0).astype(np.int64)
+def level_of(count: np.ndarray) -> np.ndarray:
+    """The quantised logarithm of a count, from 1 for a count of 1."""
+    return 1 + np.floor(np.log(count) / math.log(BASE) + 1e-9).astype(np.int64)
+
+
+def count_at(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that share a level; 0 for level 0."""
+    low = np.ceil(BASE ** (level - 1.0) - 1e-9)
+    high = np.maximum(np.ceil(BASE ** level.astype(float) - 1e-9) - 1, low)
+    return np.where(level > 0, (low + high) / 2, 0.0)
 
 
 def _bits(keys: np.ndarray, level: np.ndarray | int, size: int) -> np.ndarray:
@@ -63,27 +74,34 @@ def _bits(keys: np.ndarray, level: np.ndarray | int, size: int) -> np.ndarray:
     return ((spread + step * np.arange(HASHES, dtype=np.uint64)[:, None]) >> np.uint64(3)) % np.uint64(size)
 
 
+def levels_in(content: np.ndarray, keys: np.ndarray, size: int, start: np.ndarray | int = 0) -> np.ndarray:
+    """The highest level at which each n-gram is in the filter; its part has ``size`` bits from ``start`` on."""
+    level, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    start = np.broadcast_to(np.asarray(start, np.uint64), len(keys))
+    while len(alive) and level[alive[0]] < LEVELS:
+        places = start[alive] + _bits(keys[alive], int(level[alive[0]]) + 1, size)
+        alive = alive[(content[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).all(0)]
+        level[alive] += 1
+    return level
+
+
 class CountFilter:
     """Approximate counts of n-grams, never below the quantised true ones."""
 
-    def __init__(self, parts: dict[int, bytes], size: int, lowest: int):
-        self.size, self.lowest = size, lowest
+    def __init__(self, parts: dict[int, bytes], size: int):
+        self.size = size
         self.bytes = np.zeros(PARTS * size // 8, np.uint8)
         for part, content in parts.items():
             self.bytes[part * size // 8:(part + 1) * size // 8] = np.frombuffer(content, np.uint8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        level = np.zeros(len(keys), np.int64)
-        alive = np.arange(len(keys))
-        start = (keys >> np.uint64(56)) * np.uint64(self.size)
-        while len(alive) and level[alive[0]] < LEVELS:
-            places = start[alive] + _bits(keys[alive], int(level[alive[0]]) + 1, self.size)
-            alive = alive[(self.bytes[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).all(0)]
-            level[alive] += 1
-        # The middle of the counts that share a level.
-        low = np.ceil(self.lowest * BASE ** (level - 1.0) - 1e-9)
-        high = np.maximum(np.ceil(self.lowest * BASE ** level.astype(float) - 1e-9) - 1, low)
-        return np.where(level > 0, (low + high) / 2, 0.0)
+        return count_at(levels_in(self.bytes, keys, self.size, (keys >> np.uint64(56)) * np.uint64(self.size)))
+
+
+def by_part(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each part's share of sorted keys starts (plus the end), and the parts that have any."""
+    cuts = np.searchsorted(keys >> np.uint64(56), np.arange(PARTS + 1))
+    return cuts, np.flatnonzero(np.diff(cuts))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +111,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         single, pair = grams(found, before)
         words, times = np.unique(found, return_counts=True)
         keys, often = np.unique(np.concatenate([single, pair]), return_counts=True)
-        cuts = np.searchsorted(keys >> np.uint64(56), np.arange(PARTS + 1))
-        full = np.flatnonzero(np.diff(cuts))
+        cuts, full = by_part(keys)
         low = keys.astype("<u4")
         yield pa.RecordBatch.from_arrays([
             pa.array([-1, *full.tolist()], pa.int32()),
@@ -106,46 +123,102 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts of each part's n-grams, and how many reach each level and each small count."""
+    """Total counts of each part's n-grams, how many entries they take, and how many occur once."""
     for table in whole_groups(batches, ["part"]):
         part = table.column("part").to_numpy()
         for p in np.unique(part):
             rows = table.filter(pa.array(part == p))
             keys, place = np.unique(np.frombuffer(b"".join(rows.column("keys").to_pylist()), "<u4"), return_inverse=True)
             counts = np.bincount(place, np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u4")).astype("<i8")
-            levels = np.bincount(np.minimum(level_of(counts, 1), LEVELS), minlength=LEVELS + 1)
             yield pa.RecordBatch.from_arrays([
                 pa.array([int(p)], pa.int32()), pa.array([keys.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary()),
-                pa.array([levels]), pa.array([int((counts == 1).sum())])], ["part", "keys", "counts", "levels", "once"])
+                pa.array([int(level_of(counts).sum())]), pa.array([int((counts == 1).sum())])], ["part", "keys", "counts", "entries", "once"])
 
 
-def build_filter(ngrams: DataFrame) -> tuple[CountFilter, int]:
-    """The filter of all n-grams of :func:`_counted`'s rows, and how many occur once."""
+def build_filter(ngrams: DataFrame) -> tuple[DataFrame, int, int]:
+    """The filter of all n-grams of :func:`_counted`'s rows as a table of parts, the bits of each part, and how many n-grams occur once."""
     dealt = ngrams.filter("part >= 0").select("part", "keys", "counts").repartition("part").sortWithinPartitions("part")
-    merged = materialize(dealt.mapInArrow(_merged, "part int, keys binary, counts binary, levels array<long>, once long"), "ngram-counts")
-    summary = merged.select("levels", "once").toArrow()  # one short row per part
-    levels = np.array(summary.column("levels").to_pylist(), np.int64).reshape(-1, LEVELS + 1).sum(0)
-    # Entries if levels started at each one: an n-gram takes one per level it reaches.
-    reach = np.cumsum(levels[::-1])[::-1]
-    entries = np.cumsum(reach[::-1])[::-1]
-    start = next((i for i in range(1, LEVELS) if entries[i] * BITS_PER_ENTRY <= MAX_BITS), LEVELS)
-    lowest = math.ceil(BASE ** (start - 1) - 1e-9)
-    size = max(64, 1 << math.ceil(math.log2(max(int(entries[start]) * BITS_PER_ENTRY / PARTS, 1))))
-    size = min(size, MAX_BITS // PARTS)
+    merged = materialize(dealt.mapInArrow(_merged, "part int, keys binary, counts binary, entries long, once long"), "ngram-counts")
+    entries, once = (x or 0 for x in merged.agg(F.sum("entries"), F.sum("once")).first())
+    size = max(64, 1 << math.ceil(math.log2(max(entries * BITS_PER_ENTRY / PARTS, 1))))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys = np.frombuffer(row["keys"], "<u4").astype(np.uint64)
-                level = level_of(np.frombuffer(row["counts"], "<i8"), lowest)
-                places = _bits(np.repeat(keys, level), np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level) + 1, size)
+                level = level_of(np.frombuffer(row["counts"], "<i8"))
                 bits = np.zeros(size, bool)
-                bits[places.ravel()] = True
+                for at in range(1, int(level.max(initial=0)) + 1):
+                    keys, level = keys[level >= at], level[level >= at]
+                    for some in range(0, len(keys), 1 << 20):
+                        bits[_bits(keys[some:some + (1 << 20)], at, size)] = True
                 yield pa.RecordBatch.from_arrays([
                     pa.array([row["part"]], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part", "bits"])
 
-    parts = merged.select("part", "keys", "counts").mapInArrow(fill, "part int, bits binary").toArrow()  # at most MAX_BITS in all
-    return CountFilter(dict(zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist())), size, lowest), int(summary.column("once").to_numpy().sum())
+    return merged.select("part", "keys", "counts").mapInArrow(fill, "part int, bits binary"), size, once
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts in numbered groups, and the distinct n-grams of each group by part."""
+    group = TaskContext.get().partitionId() << 36
+    for batch in bounded(batches, "text"):
+        found, before, _ = tokens(batch.column("text"))
+        keys = np.unique(np.concatenate(grams(found, before)))
+        cuts, full = by_part(keys)
+        low, n, texts = keys.astype("<u4"), len(full), batch.num_rows
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.full(texts + n, group)), pa.array([*[-1] * texts, *full.tolist()], pa.int32()),
+            pa.concat_arrays([batch.column("doc_id"), pa.nulls(n, batch.column("doc_id").type)]),
+            pa.concat_arrays([batch.column("text"), pa.nulls(n, batch.column("text").type)]),
+            pa.array([*[None] * texts, *(low[cuts[p]:cuts[p + 1]].tobytes() for p in full)], pa.binary())],
+            ["group", "part", "doc_id", "text", "keys"])
+        group += 1
+
+
+def _answered(size: int):
+    """The levels of the n-grams that reach a part, whose bits come first."""
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, content = None, None
+        for batch in batches:
+            groups, parts, levels = [], [], []
+            for row in batch.to_pylist():
+                if row["bits"] is not None:
+                    at, content = row["part"], np.frombuffer(row["bits"], np.uint8)
+                    continue
+                keys = np.frombuffer(row["keys"], "<u4").astype(np.uint64)
+                # Without training texts, or with few, a part may have no bits.
+                found = levels_in(content, keys, size) if at == row["part"] else np.zeros(len(keys), np.int64)
+                groups.append(row["group"])
+                parts.append(row["part"])
+                levels.append(found.astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(parts, pa.int32()), pa.array(levels, pa.binary())], ["group", "part", "levels"])
+
+    return answers
+
+
+def with_counts(docs: DataFrame, parts: DataFrame, size: int) -> DataFrame:
+    """The texts in groups, each followed by what the filter's parts know of its n-grams, sorted by group and part."""
+    asked = materialize(docs.select("doc_id", "text").mapInArrow(_asked, "group long, part int, doc_id long, text string, keys binary"), "asked-ngrams")
+    probes = asked.filter("part >= 0").select("group", "part", "keys", F.lit(None).cast("binary").alias("bits"))
+    bits = parts.select(F.lit(-1).cast("long").alias("group"), "part", F.lit(None).cast("binary").alias("keys"), "bits")
+    met = bits.union(probes).repartition("part").sortWithinPartitions("part", "group")
+    answers = met.mapInArrow(_answered(size), "group long, part int, levels binary")
+    texts = asked.filter("part < 0").select("group", "part", "doc_id", "text")
+    return texts.unionByName(answers, allowMissingColumns=True).repartition("group").sortWithinPartitions("group", "part")
+
+
+def _looked_up(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Callable[[np.ndarray], np.ndarray]]]:
+    """The texts of each whole group of :func:`with_counts`, and its n-grams' counts."""
+    group = table.column("group").to_numpy()
+    starts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
+    for start, end in zip(starts[:-1], starts[1:]):
+        rows = table.slice(start, end - start)
+        count = int((rows.column("part").to_numpy() < 0).sum())
+        batch = rows.slice(0, count).select(["doc_id", "text"]).combine_chunks().to_batches()[0]
+        found, before, _ = tokens(batch.column("text"))
+        keys = np.unique(np.concatenate(grams(found, before)))
+        counts = count_at(np.frombuffer(b"".join(rows.slice(count).column("levels").to_pylist()), np.uint8).astype(np.int64))
+        yield batch, lambda wanted, keys=keys, counts=counts: counts[np.searchsorted(keys, wanted)]
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -166,7 +239,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     order = np.argsort(top.column("word").to_numpy().view(np.uint64))
-    table, once = build_filter(ngrams)
+    parts, size, once = build_filter(ngrams)
+    small = PARTS * size <= SENT_BITS
+    held = parts.toArrow() if small else None
+    table = CountFilter(dict(zip(held.column("part").to_pylist(), held.column("bits").to_pylist())), size) if small else None
     weight = 1 - min(once / total, 1.0) if total else 0.0
     model = docs.sparkSession.sparkContext.broadcast(
         (table, top.column("word").to_numpy().view(np.uint64)[order], top.column("n").to_numpy()[order]))
@@ -174,15 +250,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, frequent, exact = model.value
-        for batch in bounded(batches, "text"):
+        known_counts = ((batch, table.counts) for batch in bounded(batches, "text")) if small else (
+            pair for whole in whole_groups(batches, ["group"]) for pair in _looked_up(whole))
+        for batch, counts_of in known_counts:
             found, before, first = tokens(batch.column("text"))
             single, pair = grams(found, before)
             words, at, place = np.unique(found, return_index=True, return_inverse=True)
             pairs, pair_place = np.unique(pair, return_inverse=True)
-            about = table.counts(single[at])
-            here, earlier = about[place], table.counts(grams(before[:1], before[:1])[0]).repeat(len(found))
+            about = counts_of(single[at])
+            here, earlier = about[place], counts_of(grams(before[:1], before[:1])[0]).repeat(len(found))
             earlier[1:] = here[:-1]
-            together = np.minimum(table.counts(pairs)[pair_place], np.minimum(here, earlier))
+            together = np.minimum(counts_of(pairs)[pair_place], np.minimum(here, earlier))
             chance = weight * together / np.maximum(earlier, 1) + (1 - weight) * (here + 1) / share
             near = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
             known = frequent[near] == words if len(frequent) else np.zeros(len(words), bool)
@@ -195,7 +273,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 pa.ListArray.from_arrays(np.append(0, np.cumsum(rare))[first].astype(np.int32), found[rare].view(np.int64))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    scored = materialize(docs.select("doc_id", "text").mapInArrow(
+    texts = docs.select("doc_id", "text") if small else with_counts(docs, parts, size)
+    scored = materialize(texts.mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "text-scores")
     # Words outside the frequent ones counted as unseen so far; add what their exact counts make of them.
     rest = scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word").groupBy("doc_id").agg(

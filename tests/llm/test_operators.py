@@ -167,6 +167,16 @@ def test_scores_match_exact_counts_and_beat_them_on_held_out_texts(spark, sf_dir
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_scores_do_not_depend_on_how_the_filter_is_reached(spark, sf_dir, monkeypatch):
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).withColumn("train", F.col("doc_id") % 5 != 0)
+    sent = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "SENT_BITS", 1 << 16)
+    kept = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
+    assert kept.keys() == sent.keys()
+    for i, row in kept.items():
+        assert tuple(row) == pytest.approx(tuple(sent[i]))
+
+
 def test_edits_keep_counts_exact():
     library, rng = Tokenizer.from_file(BYTES), random.Random(1)
 

@@ -1,11 +1,13 @@
 """Pack documents into training sequences so that related texts share a window.
 
-Each Spark task takes the documents of its own partition, shard by shard: it
-encodes them, builds a BM25 inverted index over their tokens, and fills one
-window after another. A window opens with a seed document; the index returns
-the seed's best unused neighbours, which fill the rest. The document that
-does not fit is cut, and its remainder opens the next window. Nothing is
-shuffled, and a shard's size bounds a task's memory.
+Documents are first put in order of a hash of their most telling tokens, by BM25
+weights over the whole corpus, so that related ones tend to lie in one shard
+wherever they were stored. Each Spark task then takes its documents shard by shard: it
+builds a BM25 inverted index over their tokens, and fills one window after
+another. A window opens with a seed document; the index returns the seed's
+best unused neighbours, which fill the rest. The document that does not fit is
+cut, and its remainder opens the next window. A shard's size bounds a task's
+memory.
 """
 
 from __future__ import annotations
@@ -14,11 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cinelake.llm.encode import encoder
-from cinelake.llm.words import bounded
+from cinelake.llm.words import bounded, mix
+from cinelake.session import materialize
 
 #: BM25's usual settings, and how many of a seed's most telling tokens form its query.
 K1, B, QUERY_TOKENS = 1.2, 0.75, 24
@@ -26,17 +31,52 @@ K1, B, QUERY_TOKENS = 1.2, 0.75, 24
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+#: Rows of :func:`_spread` that count documents and ids in place of a token's documents.
+DOCUMENTS, IDS = -1, -2
+
+
+def token_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every document's distinct tokens and how often it has each, as (document, token, times) in order."""
+    size = int(ids.max(initial=0)) + 1
+    pairs, often = np.unique(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * size + ids, return_counts=True)
+    return *np.divmod(pairs, size), often
+
+
+class Weights:
+    """BM25 weights by the statistics of a whole corpus: in how many documents each token is, their number and mean length."""
+
+    def __init__(self, spread: np.ndarray, count: int, mean: float):
+        self.spread, self.mean = spread, mean
+        self.rarity = np.log1p((count - spread + 0.5) / (spread + 0.5))
+
+    def of(self, doc: np.ndarray, token: np.ndarray, often: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return self.rarity[token] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[doc] / self.mean))
+
+    def telling(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Two of each document's most telling tokens that another document has too, -1 where there is none.
+
+        They are those of the smallest hashes, so documents agree on them as often as their telling tokens overlap.
+        """
+        doc, token, often = token_counts(ids, bounds)
+        weight = self.of(doc, token, often, np.diff(bounds))
+        shared = np.flatnonzero(self.spread[token] > 1)
+        best = shared[np.lexsort((-weight[shared], doc[shared]))]
+        first = np.searchsorted(doc[best], np.arange(len(bounds)))
+        best = best[np.arange(len(best)) - first[doc[best]] < QUERY_TOKENS]
+        best = best[np.lexsort((mix(token[best]), doc[best]))]
+        first = np.searchsorted(doc[best], np.arange(len(bounds)))
+        place = first[:-1, None] + np.arange(2)
+        return np.where(place < first[1:, None], np.append(token[best], [-1, -1])[np.minimum(place, len(best))], -1)
+
+
 class NeighbourIndex:
     """A BM25 inverted index over one shard that returns each document at most once."""
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray):
-        count, lengths = len(bounds) - 1, np.diff(bounds)
-        size = int(ids.max(initial=0)) + 1
-        pairs, often = np.unique(np.repeat(np.arange(count), lengths) * size + ids, return_counts=True)
-        doc, token = np.divmod(pairs, size)
-        spread = np.bincount(token, minlength=size)
-        rarity = np.log1p((count - spread + 0.5) / (spread + 0.5))
-        weight = rarity[token] * often * (K1 + 1) / (often + K1 * (1 - B + B * (lengths / max(lengths.mean(), 1))[doc]))
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, weights: Weights):
+        count = len(bounds) - 1
+        doc, token, often = token_counts(ids, bounds)
+        spread = np.bincount(token)
+        weight = weights.of(doc, token, often, np.diff(bounds))
         # Each document's query: its tokens of highest weight among those that another document has too.
         shared = np.flatnonzero(spread[token] > 1)
         best = shared[np.lexsort((-weight[shared], doc[shared]))]
@@ -87,7 +127,31 @@ def fill_order(index: NeighbourIndex, lengths: np.ndarray, window: int, filled:
                 break
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024) -> DataFrame:
+def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids of a batch in order, and where each document's start (plus the total)."""
+    column = batch.column("ids")
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4"), np.append(0, np.cumsum(pc.binary_length(column).to_numpy().astype(np.int64) // 4))
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each batch have each token."""
+    for batch in bounded(batches, "ids", 2 << 20):
+        ids, bounds = _ids(batch)
+        token, n = np.unique(token_counts(ids, bounds)[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(token, [DOCUMENTS, IDS])), pa.array(np.append(n, [batch.num_rows, len(ids)]))], ["token", "n"])
+
+
+def corpus_weights(encoded: DataFrame) -> Weights:
+    """The weights of all documents of ``encoded`` (ids)."""
+    found = encoded.select("ids").mapInArrow(_spread, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()  # one row per token
+    n = dict(zip(found.column("token").to_pylist(), found.column("n").to_pylist()))
+    count, total = n.pop(DOCUMENTS, 0), n.pop(IDS, 0)
+    spread = np.zeros(max(n, default=0) + 1, np.int64)
+    spread[[*n]] = [*n.values()]
+    return Weights(spread, count, max(total / max(count, 1), 1))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024, shard_bytes: int = 16 << 20) -> DataFrame:
     """Cut and pack ``docs`` (doc_id, text) into sequences of ``window`` token ids.
 
     Returns one row per piece: its document, where it starts there and how
@@ -96,18 +160,33 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     which are cut into sequences of lengths that are powers of two, so that
     no sequence needs padding. A null text is an empty one; other columns
     are ignored; rows that repeat a doc_id are packed as separate documents.
+    Neighbours are sought among ``shard_bytes`` of ids at a time.
     """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            ids, bounds = encoder(tokenizer).encode(batch.column("text"))
+            raw = np.insert(ids, bounds[1:], end_id).astype("<u4").tobytes()
+            bounds = 4 * (bounds + np.arange(len(bounds)))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["doc_id", "ids"])
+
+    encoded = materialize(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary"), "token-ids")
+    weights = docs.sparkSession.sparkContext.broadcast(corpus_weights(encoded))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "ids", 2 << 20):
+            first, second = weights.value.telling(*_ids(batch)).T
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first), pa.array(second)], ["doc_id", "ids", "first", "second"])
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, filled = TaskContext.get().partitionId() << 36, 0
-        shards = bounded(batches, "text", 16 << 20)
+        shards = bounded(batches, "ids", shard_bytes)
         shard = next(shards, None)
         while shard is not None:
             following = next(shards, None)
-            ids, bounds = encoder(tokenizer).encode(shard.column("text"))
-            ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-            bounds = bounds + np.arange(len(bounds))
+            ids, bounds = _ids(shard)
             lengths = np.diff(bounds)
-            order = np.fromiter(fill_order(NeighbourIndex(ids, bounds), lengths, window, filled), np.int64, len(lengths))
+            order = np.fromiter(fill_order(NeighbourIndex(ids, bounds, weights.value), lengths, window, filled), np.int64, len(lengths))
             ends = filled + np.cumsum(lengths[order])
             cuts = np.arange(0, ends[-1] + 1, window)
             if following is None:
@@ -130,4 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
             sequence, filled = sequence + int(ends[-1] // window), int(ends[-1] % window)
             shard = following
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, PIECE)
+    # Documents that share both tokens are dealt by their ids, so a common pair fills several partitions.
+    order = ["first", "second", "doc_id"]
+    related = encoded.mapInArrow(keyed, "doc_id long, ids binary, first long, second long").repartitionByRange(*order).sortWithinPartitions(*order)
+    return related.select("doc_id", "ids").mapInArrow(pieces, PIECE)

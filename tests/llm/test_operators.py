@@ -72,6 +72,17 @@ def test_packing_keeps_every_token_once_and_pads_nothing(docs, texts):
         assert total <= 1024 and total & (total - 1) == 0
 
 
+def test_packing_joins_related_texts_from_all_over_the_table(spark):
+    rng, topics = random.Random(4), 60
+    names = [["".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(12)] for _ in range(topics)]
+    rows = [(half * topics + i, " ".join(rng.choice(names[i]) for _ in range(60))) for half in (0, 1) for i in range(topics)]
+    docs = spark.createDataFrame(rows[:topics], "doc_id long, text string").coalesce(1).union(
+        spark.createDataFrame(rows[topics:], "doc_id long, text string").coalesce(1))
+    pieces = pack_documents(docs, BYTES, end_id=0, shard_bytes=40_000).toPandas()
+    windows = pieces.groupby("doc_id").sequence_id.agg(set)
+    assert sum(bool(windows[i] & windows[i + topics]) for i in range(topics)) > topics / 2
+
+
 def test_lexicon_encodes_like_the_library(docs, texts):
     library = Tokenizer.from_file(BYTES)
     for row in encode_documents(docs, BYTES, lexicon_pieces=500).collect():

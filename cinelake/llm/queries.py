@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.centroid_clusters import cluster_vectors
+from cinelake.llm.contamination import find_test_passages
 from cinelake.llm.credentials import KINDS, find_secrets
 from cinelake.llm.encode import tokenizer_file
 from cinelake.llm.language_model import score_texts
@@ -17,6 +19,7 @@ from cinelake.llm.near_duplicates import near_duplicates
 from cinelake.llm.near_vectors import near_vectors
 from cinelake.llm.packing import pack_documents
 from cinelake.llm.quality import judge_quality
+from cinelake.llm.target_sampling import resample
 from cinelake.llm.token_files import read_token_file, write_token_file
 from cinelake.session import run_folder
 from cinelake.sources.tables import read_table
@@ -84,3 +87,24 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that every document names."""
     return detect_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the documents that hold passages of ten or more words from the benchmark's texts."""
+    found = find_test_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all vectors around 40 centroids; each row names its centroid by a checksum."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those whose words are like the benchmark's."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

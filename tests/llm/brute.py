@@ -46,3 +46,10 @@ def quality_counts(text):
     often = Counter(windows)
     repeated = {i + k for i, x in enumerate(windows) if often[x] > 1 for k in range(5)}
     return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+
+PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
+def plain_words(text):
+    return PLAIN.findall((text or "").translate(LOWER))

@@ -20,6 +20,7 @@ from cinelake.sources import files
 from cinelake.sources.lake import read_lake, scan_prefixes, type_folders, write_lake
 from cinelake.sources.tables import read_table, table_path
 from cinelake.streaming import activity as stream_jobs
+from cinelake.streaming.replay import replay
 
 _LAKES: dict[tuple[str, str], str] = {}
 
@@ -80,8 +81,8 @@ def streaming_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Per-type counts of distinct routed records, maintained by a stream."""
     session.prepare(spark)
     run = session.run_folder(spark, "streaming_event_type_counts")
-    stream = stream_jobs.parquet_stream(spark, table_path(data_dir, "activity_log"))
-    run_stream_to_end(stream_jobs.start_type_counts(stream, f"{run}/out", f"{run}/_checkpoint"))
+    replay(read_table(spark, data_dir, "activity_log"), "seq_no",
+           lambda stream: stream_jobs.start_type_counts(stream, f"{run}/out", f"{run}/_checkpoint"))
     return stream_jobs.latest_snapshot(spark, f"{run}/out")
 
 
@@ -89,8 +90,8 @@ def streaming_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten liked titles per like type, maintained by a stream."""
     session.prepare(spark)
     run = session.run_folder(spark, "streaming_top_titles")
-    stream = stream_jobs.parquet_stream(spark, table_path(data_dir, "activity_log"))
-    run_stream_to_end(stream_jobs.start_top_titles(stream, f"{run}/out", f"{run}/_checkpoint"))
+    replay(read_table(spark, data_dir, "activity_log"), "seq_no",
+           lambda stream: stream_jobs.start_top_titles(stream, f"{run}/out", f"{run}/_checkpoint"))
     return stream_jobs.latest_snapshot(spark, f"{run}/out")
 
 

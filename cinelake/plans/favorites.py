@@ -11,7 +11,9 @@ from cinelake.operators.activity import event_json
 from cinelake.operators.users import normalize_emails
 from cinelake.plans.catalog import cleaned_catalog
 from cinelake.sources import files
-from cinelake.sources.tables import read_table, table_path
+from cinelake.sources.tables import read_table
+from cinelake.streaming.favorites import current_favorites, start_favorite_changes
+from cinelake.streaming.replay import replay
 
 SEED_COLUMNS = {"email", "imdbID", "Title"}
 
@@ -111,28 +113,14 @@ def favorite_like_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events
 
 
-def streaming_favorite_changes(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep the favorites table current while calls arrive as a stream.
-
-    Each micro-batch folds its calls (in ``change_id`` order) into the
-    snapshot left by the previous batch and writes snapshot ``v=<batch id>``;
-    a retried batch rewrites the same snapshot from the same predecessor, so
-    no call is ever applied twice.
-    """
-    from cinelake.streaming.favorites import start_favorite_changes
-    from cinelake.streaming.activity import parquet_stream
-
+def streaming_favorite_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the favorites table current while the calls arrive as a stream, with a stop and a restart on the way."""
     session.prepare(spark)
     run = session.run_folder(spark, "streaming_favorite_changes")
-    ids = title_ids(spark, data_dir)
-    ids.write.mode("overwrite").parquet(f"{run}/title_ids")
-    stream = parquet_stream(spark, table_path(data_dir, "favorite_requests"), max_files)
-    q = start_favorite_changes(
-        stream, _initial(spark, data_dir), spark.read.parquet(f"{run}/title_ids"),
-        f"{run}/favorites", f"{run}/_checkpoint",
-    )
-    q.awaitTermination()
-    return files.current_snapshot(spark, f"{run}/favorites")
+    initial, ids = _initial(spark, data_dir), session.materialize(title_ids(spark, data_dir), "title_ids")
+    replay(read_table(spark, data_dir, "favorite_requests"), "change_id",
+           lambda calls: start_favorite_changes(calls, initial, ids, f"{run}/store", f"{run}/_checkpoint"))
+    return current_favorites(spark, f"{run}/store")
 
 
 def title_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

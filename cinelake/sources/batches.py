@@ -44,3 +44,13 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*folders).drop("piece")
+
+
+def last_batch(spark: SparkSession, root: str) -> int:
+    """The number of the newest batch, -1 without one."""
+    return max(_committed(spark, root, "batch"), default=-1)
+
+
+def merge_batches(rows: DataFrame, root: str, by: str | None = None) -> None:
+    """Store ``rows``, made from all batches so far, in their place."""
+    write_batch(rows, root, last_batch(rows.sparkSession, root) + 1, "all", by)

@@ -192,3 +192,15 @@ def cooccurrence(folder: str) -> dict[tuple, tuple]:
                 if i != j:
                     co[(ct, i, j)] += 1
     return {k: (c, c / math.sqrt(n[(k[0], k[1])] * n[(k[0], k[2])])) for k, c in co.items()}, users
+
+
+def chunk_texts(folder: str) -> dict[tuple, str]:
+    """The text of every knowledge-base chunk by (content_type, imdbID, chunk_no)."""
+    out = {}
+    for ct, cat in catalogs(folder).items():
+        fields = ["Title", "Year", "Genre", "Director", *(["Writer"] if ct == "movie" else []), "Actors", "Plot", "Language", "Country"]
+        for key, rec in cat.items():
+            words = " ".join(f"{f}: {rec[f]}" for f in fields if rec.get(f) not in (None, "", "N/A")).split()
+            for n in range(1 + math.ceil(max(len(words) - 800, 0) / 680) if words else 0):
+                out[ct, key, n] = " ".join(words[680 * n:680 * n + 800])
+    return out

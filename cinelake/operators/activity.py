@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.json import field_is_string, field_is_truthy, field_text, field_type, parse_object
+from cinelake.functions.text import norm_text
 
 # The activity event types the front end emits.
 EVENT_TYPES = [
@@ -25,6 +26,16 @@ ENVELOPE_FIELDS = ["streamName", "partitionKey", "region", "event_type", "data"]
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
+#: ISO times of the stream's records: to the second or finer, with or without a final Z, always UTC.
+_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
+
+
+def event_seconds(time: Column | str) -> Column:
+    """Epoch seconds of a record's ``time``, rounded down; NULL for text of another form and for impossible times."""
+    time = F.col(time) if isinstance(time, str) else time
+    return F.when(time.rlike(_EVENT_TIME), F.unix_seconds(F.try_to_timestamp(F.substring(time, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))))
+
+
 def dedup_records(log: DataFrame) -> DataFrame:
     """One row per ``seq_no``: redelivered copies of a record are identical."""
     return log.dropDuplicates(["seq_no"])
@@ -260,3 +271,23 @@ def arrival_lag(records: DataFrame) -> DataFrame:
     return records.groupBy("event_type", bucket.alias("lag_bucket")).agg(
         F.count(F.lit(1)).alias("records")
     )
+
+
+def cohort_retention(records: DataFrame) -> DataFrame:
+    """Per week of sign-up: how many of its users were active in each week since.
+
+    ``records`` has event_type, user_id and time, one row per routed record.
+    Users are told apart without regard to letter case and outer white space.
+    A user's weeks are gathered as a set, which stays small however active
+    they are. Signed-out visitors and records without a valid time are left out.
+    """
+    week = F.to_date(F.date_trunc("week", F.timestamp_seconds(event_seconds("time"))))
+    seen = records.select("event_type", norm_text("user_id").alias("user"), week.alias("week")).filter(
+        ~F.col("user").isin("", "anonymous") & F.col("week").isNotNull())
+    users = seen.groupBy("user").agg(F.min(F.when(F.col("event_type") == "user_signup", F.col("week"))).alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    active = users.filter("cohort_week IS NOT NULL").select("cohort_week", F.explode("weeks").alias("week"))
+    counts = active.filter("week >= cohort_week").groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_no")).agg(
+        F.count("*").alias("active_users"))
+    # All users of a cohort are active in the week they signed up.
+    sizes = counts.filter("week_no = 0").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return counts.join(sizes, "cohort_week").select("cohort_week", "week_no", "cohort_users", "active_users")

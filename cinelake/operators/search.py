@@ -54,9 +54,9 @@ def exact_hits(queries: DataFrame, titles: DataFrame) -> DataFrame:
 def _suffixes(titles: DataFrame, anchored: bool) -> DataFrame:
     """Title keys as searchable suffixes with their start ``pos`` (0 = the whole key)."""
     if anchored:
-        return titles.select("content_type", "imdbID", "Title", F.lit(0).alias("pos"), F.col("key").alias("s"))
+        return titles.select("content_type", "imdbID", "Title", "key", F.lit(0).alias("pos"), F.col("key").alias("s"))
     return titles.select(
-        "content_type", "imdbID", "Title",
+        "content_type", "imdbID", "Title", "key",
         F.posexplode(
             F.transform(F.sequence(F.lit(1), F.greatest(F.length("key"), F.lit(1))),
                         lambda i: F.substring(F.col("key"), i, 1 << 30))
@@ -64,6 +64,16 @@ def _suffixes(titles: DataFrame, anchored: bool) -> DataFrame:
     ).filter(F.length("s") > 0)
 
 
+def start_matches(queries: DataFrame, titles: DataFrame, anchored: bool = False) -> DataFrame:
+    """Every place ``pos`` of a title ``key`` where a query ``q`` starts, or only the titles' starts (``anchored``)."""
+    suffixes = _suffixes(titles, anchored)
+    fits = F.filter(F.array(*map(F.lit, OPENINGS)), lambda n: n <= F.length("s"))
+    openings = suffixes.select("*", F.explode(F.transform(fits, lambda n: F.substring(F.col("s"), 1, n))).alias("opening"))
+    longest = F.array_max(F.filter(F.array(*map(F.lit, OPENINGS)), lambda n: n <= F.length("q")))
+    asked = queries.withColumn("opening", F.substring(F.col("q"), 1, longest))
+    return openings.join(asked, ["content_type", "opening"]).filter(F.col("s").startswith(F.col("q")))
+
+
 def start_hits(queries: DataFrame, titles: DataFrame, prefix: bool = True, contains: bool = True) -> DataFrame:
     """Per distinct (content_type, q): the lowest id whose key starts with q
     (``prefix``) and the lowest id whose key contains q (``contains``).
@@ -73,19 +83,13 @@ def start_hits(queries: DataFrame, titles: DataFrame, prefix: bool = True, conta
     elsewhere) gives the prefix hit. Prefix search alone expands only the
     whole keys.
     """
-    suffixes = _suffixes(titles, anchored=not contains)
     hit = F.struct("imdbID", "Title")
     aggs = []
     if prefix:
         aggs.append(F.min_by(hit, F.when(F.col("pos") == 0, F.col("imdbID"))).alias("prefix"))
     if contains:
         aggs.append(F.min_by(hit, F.col("imdbID")).alias("contains"))
-    fits = F.filter(F.array(*map(F.lit, OPENINGS)), lambda n: n <= F.length("s"))
-    openings = suffixes.select("*", F.explode(F.transform(fits, lambda n: F.substring(F.col("s"), 1, n))).alias("opening"))
-    longest = F.array_max(F.filter(F.array(*map(F.lit, OPENINGS)), lambda n: n <= F.length("q")))
-    asked = queries.withColumn("opening", F.substring(F.col("q"), 1, longest))
-    met = openings.join(asked, ["content_type", "opening"]).filter(F.col("s").startswith(F.col("q")))
-    return met.groupBy("content_type", "q").agg(*aggs)
+    return start_matches(queries, titles, anchored=not contains).groupBy("content_type", "q").agg(*aggs)
 
 
 def tier_hits(requests: DataFrame, catalogs: DataFrame, tiers: list[str] = TIERS) -> DataFrame:
@@ -185,3 +189,42 @@ def source_counts(batch: DataFrame) -> DataFrame:
     return batch.groupBy("content_type", "source", "match_tier").agg(
         F.count(F.lit(1)).alias("requests")
     )
+
+
+def tier_profile(batch: DataFrame, catalogs: DataFrame) -> DataFrame:
+    """Per content type and tier: distinct queries that reach it, that it answers, and the titles they match there.
+
+    ``batch`` is the result of :func:`search_batch`. Matches are counted where
+    they are found, each title at its first match only, so that short queries,
+    which match most titles, leave one count per task and not a row per title.
+    """
+    queries = materialize(batch.filter(F.col("source").isin("catalog", "not_found")).select("content_type", "q").distinct(), "profiled_queries")
+    first = F.instr(F.col("key"), F.col("q")) == F.col("pos") + 1
+    at_start = F.col("pos") == 0
+    matches = start_matches(queries, searchable_titles(catalogs)).groupBy("content_type", "q").agg(
+        F.count_if(at_start & (F.col("key") == F.col("q"))).alias("exact"), F.count_if(at_start).alias("prefix"), F.count_if(first).alias("contains"))
+    counted = queries.join(matches, ["content_type", "q"], "left")
+    left, rows = F.lit(True), []
+    for tier in TIERS:
+        found = F.coalesce(F.col(tier), F.lit(0))
+        rows.append((tier, F.count_if(left), F.count_if(left & (found > 0)), F.sum(F.when(left, found).otherwise(0))))
+        left = left & (found == 0)
+    totals = counted.groupBy("content_type").agg(*[F.struct(reached.alias("reached"), answered.alias("answered"), matched.alias("candidates")).alias(tier)
+                                                   for tier, reached, answered, matched in rows])
+    kinds = batch.sparkSession.createDataFrame([("movie",), ("series",)], "content_type string").join(totals, "content_type", "left")
+    tiers = F.array(*[F.struct(F.lit(t).alias("tier"), *[F.coalesce(F.col(t)[c], F.lit(0)).alias(c) for c in ("reached", "answered", "candidates")]) for t in TIERS])
+    return kinds.select("content_type", F.inline(tiers))
+
+
+def favorite_conversion(searches: DataFrame, adds: DataFrame) -> DataFrame:
+    """Per kind of answer: searches that found a title, and those whose user added that title to their favorites afterwards.
+
+    ``searches`` has request_id, user_id, requested_at, content_type, source,
+    match_tier and imdbID; ``adds`` the successful adds. An add follows a
+    search exactly when the user's last add of the title does, so each search
+    meets one row, however often the title was added.
+    """
+    last = adds.groupBy("content_type", F.col("email").alias("user_id"), "imdbID").agg(F.max("requested_at").alias("added_at"))
+    found = searches.filter(F.col("imdbID").isNotNull() & (F.col("user_id") != "anonymous"))
+    return found.join(last, ["content_type", "user_id", "imdbID"], "left").groupBy("content_type", "source", "match_tier").agg(
+        F.count("*").alias("searches"), F.count_if(F.col("added_at") >= F.col("requested_at")).alias("converted"))

@@ -133,6 +133,12 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.arrival_lag(act.record_fields(routed.select("event_type", "arrived_at", "line"), ["time"]))
 
 
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each sign-up week come back in the weeks after, from the lake."""
+    routed = read_lake(spark, activity_lake(spark, data_dir)).filter(~F.col("dead_letter"))
+    return act.cohort_retention(act.record_fields(routed.select("event_type", "line"), ["user_id", "time"]))
+
+
 def orphan_like_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked ids the cleaned catalog of their content type does not know."""
     likes = liked_records(spark, data_dir, ["imdbID", "user_id"])
@@ -330,3 +336,18 @@ SELECT event_type,
        count(*) AS records
 FROM l GROUP BY 1, 2
 """
+
+SIGNUP_COHORT_RETENTION_SQL = f"""
+WITH r AS ({ROUTED_RECORDS_SQL}),
+t AS (
+    SELECT event_type, lower(regexp_replace(j->>'$.user_id', '^\\s+|\\s+$', '', 'g')) AS u,
+           CASE WHEN regexp_full_match(j->>'$.time', '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(\\.\\d+)?Z?')
+                THEN CAST(date_trunc('week', TRY_CAST(left(j->>'$.time', 19) AS TIMESTAMP)) AS DATE) END AS week
+    FROM r WHERE event_type IS NOT NULL
+),
+s AS (SELECT DISTINCT event_type, u, week FROM t WHERE u NOT IN ('', 'anonymous') AND week IS NOT NULL),
+c AS (SELECT u, min(week) AS cohort_week FROM s WHERE event_type = 'user_signup' GROUP BY u)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_no,
+       (SELECT count(*) FROM c d WHERE d.cohort_week = c.cohort_week) AS cohort_users, count(DISTINCT u) AS active_users
+FROM c JOIN s USING (u) WHERE week >= cohort_week GROUP BY 1, 2
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cinelake import session
 from cinelake.operators import search as srch
-from cinelake.plans.favorites import both_catalogs
+from cinelake.operators.favorites import checked_calls, identified_adds
+from cinelake.plans.favorites import both_catalogs, title_ids
 from cinelake.sources.tables import read_table
 
 
@@ -68,3 +69,17 @@ def search_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search requests per content type, answer source and match tier."""
     batch = srch.search_batch(_searches(spark, data_dir), both_catalogs(spark, data_dir))
     return srch.source_counts(batch)
+
+
+def search_tier_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct queries reach each search tier and how many titles they match there, to size the substring tier."""
+    catalogs = both_catalogs(spark, data_dir)
+    return srch.tier_profile(srch.search_batch(_searches(spark, data_dir), catalogs), catalogs)
+
+
+def search_favorite_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of search answer lead users to add the found title to their favorites."""
+    searches = _searches(spark, data_dir)
+    found = srch.search_batch(searches, both_catalogs(spark, data_dir)).join(searches.select("request_id", "requested_at"), "request_id")
+    calls = checked_calls(read_table(spark, data_dir, "favorite_requests"), "requested_at")
+    return srch.favorite_conversion(found, identified_adds(calls, title_ids(spark, data_dir)).filter("imdbID IS NOT NULL"))

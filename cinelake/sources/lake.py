@@ -15,6 +15,8 @@ attempts are never seen, and asking for event types reads only their folders.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,3 +114,17 @@ def manifest_scan(spark: SparkSession, manifest_path: str) -> DataFrame:
     settings = doc.schema["globalUploadSettings"].dataType.names if "globalUploadSettings" in doc.columns else []
     named = doc.select(F.lower("globalUploadSettings.format")).first()[0] if "format" in settings else None
     return scan_prefixes(spark, manifest_prefixes(spark, manifest_path), named or "parquet")
+
+
+def deliver_json_lines(records: DataFrame, root: str, event_types: list[str]) -> str:
+    """Write the records' ``line`` as files of one JSON record a line, in a folder per type, and a manifest that lists the folders.
+
+    Returns the manifest's path, which :func:`manifest_scan` takes. Line
+    breaks between a record's fields are dropped.
+    """
+    spark = records.sparkSession
+    lines = records.filter(F.col("event_type").isin(event_types)).select("event_type", F.to_json(F.parse_json("line")).alias("value"))
+    lines.write.partitionBy("event_type").text(f"{root}/records")
+    manifest = {"fileLocations": [{"URIPrefixes": [f"{root}/records/event_type={t}" for t in event_types]}], "globalUploadSettings": {"format": "JSON"}}
+    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(f"{root}/manifest")
+    return f"{root}/manifest"

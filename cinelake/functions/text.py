@@ -51,9 +51,17 @@ def finite_or_null(c: Column | str) -> Column:
 
 
 def shortest_decimal(c: Column | str) -> Column:
-    """A double as the shortest text that reads back to it (8.1, 7.0); NULL or non-finite as ""."""
-    c = finite_or_null(col_of(c))
-    return F.coalesce(c.cast("string"), F.lit(""))
+    """A double as the shortest plain text that reads back to it (8.1, 7.0, 10000000.0); NULL or non-finite as ""."""
+    text = F.coalesce(finite_or_null(col_of(c)).cast("string"), F.lit(""))
+    # Very large and very small numbers come as 1.25E-4; there the point moves by the exponent.
+    parts = F.split(text, "E")
+    digits = F.regexp_replace(F.regexp_replace(parts[0], r"\.0$", ""), r"[-.]", "")
+    point = F.get(parts, 1).cast("int") + 1
+    zeros = F.repeat(F.lit("0"), F.greatest(-point, point - F.length(digits), F.lit(0)))
+    plain = (F.when(point <= 0, F.concat(F.lit("0."), zeros, digits))
+             .when(point >= F.length(digits), F.concat(digits, zeros, F.lit(".0")))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))))
+    return F.when(F.contains(text, F.lit("E")), F.concat(F.regexp_extract(text, "^-", 0), plain)).otherwise(text)
 
 
 def percent_decode(c: Column | str) -> Column:

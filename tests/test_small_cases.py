@@ -251,3 +251,16 @@ def test_genre_neighbours_with_short_lists(spark):
         near = sorted((-len(own & g) / len(own | g), o) for o, g in genres.items() if o != i and own & g)
         expected |= {(i, rank): o for rank, (_, o) in enumerate(near[:4], 1)}
     assert found == expected
+
+
+def test_doubles_as_plain_text(spark):
+    from decimal import Decimal
+
+    from cinelake.functions.text import shortest_decimal
+
+    values = [8.1, 7.0, 0.0, 1e7, -1e7, 12345678.9, 1.5e300, 1e-4, -2.5e-4, 0.001, 1.25e-310, None, float("nan"), float("inf")]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest_decimal("v").alias("t")).collect()
+    for v, text in rows[:11]:
+        plain = format(Decimal(repr(v)), "f")
+        assert text == (plain if "." in plain else plain + ".0")
+    assert [r.t for r in rows[11:]] == ["", "", ""]

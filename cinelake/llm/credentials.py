@@ -25,15 +25,33 @@ LEAST_VALUE = 8
 WINDOW = 20
 
 #: Least entropy in bits of the most random window, by the characters a candidate is made of.
-CLASS_ENTROPY = {"[0-9A-Fa-f]+": 3.2, "[A-Za-z]+": 4.2, "[A-Za-z0-9]+": 3.8, ".+": 3.9}
+CLASS_ENTROPY = {"[0-9A-Fa-f]+": 3.2, "[A-Za-z]+": 3.5, "[A-Za-z0-9]+": 3.8, ".+": 3.9}
 
-#: Harmless strings: numbers, UUIDs, words or paths joined by signs, alphabets, and stand-ins.
-ALLOWED = (r"^[0-9_=+/-]+$|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^([A-Za-z]*[0-9]{0,4}[_/=+-]+)*[A-Za-z]*[0-9]{0,4}$"
-           r"|(?i:abcdefgh|01234567|xxxx|example|placeholder)")
+#: Characters that the window slides over at a time, so that a long string takes time in proportion to its length.
+STRETCH = 236
+
+#: Harmless strings: numbers, UUIDs, and alphabets or stand-ins of up to 100 characters; longer strings hold such letters by chance.
+ALLOWED = r"^[0-9_=+/-]+$|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^(?=.{0,100}$).*(?i:abcdefgh|01234567|xxxx|example|placeholder)"
+
+#: What words, names in code and paths consist of: words in one letter case or with a capital, short numbers behind them, and signs.
+WORDS = r"[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z](?![A-Za-z0-9])|[0-9]{1,4}(?![A-Za-z0-9])|[_/=+-]"
+
+
+def is_worded(text: Column) -> Column:
+    """Whether a string consists of words. Over 20 letters of one case also need vowels, at least a quarter of all letters."""
+    letters, vowels = (F.char_length(F.regexp_replace(text, others, "")) for others in ("[^A-Za-z]", "[^AEIOUaeiou]"))
+    return (F.regexp_replace(text, WORDS, "") == "") & (~text.rlike("[a-z]{21}|[A-Z]{21}") | (4 * vowels >= letters))
 
 
 def peak_entropy(text: Column) -> Column:
     """The highest Shannon entropy in bits of any window of :data:`WINDOW` characters, 0 for shorter texts."""
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STRETCH}}}"), 0)
+    # Each stretch reaches into the next one, so that no window is lost.
+    whole = F.transform(parts, lambda part, at: F.concat(part, F.substring(F.coalesce(F.get(parts, at + 1), F.lit("")), 1, WINDOW - 1)))
+    return F.coalesce(F.array_max(F.transform(whole, _stretch_entropy)), F.lit(0.0))
+
+
+def _stretch_entropy(text: Column) -> Column:
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
@@ -57,7 +75,7 @@ def looks_random(text: Column) -> Column:
     needed = F.lit(0.0)
     for characters, bits in reversed(CLASS_ENTROPY.items()):
         needed = F.when(text.rlike(f"^{characters}$"), F.lit(bits)).otherwise(needed)
-    return F.when(text.rlike(ALLOWED), F.lit(False)).otherwise(peak_entropy(text) >= needed)
+    return F.when(text.rlike(ALLOWED) | is_worded(text), F.lit(False)).otherwise(peak_entropy(text) >= needed)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ LEAST_VALUE = 8
 #: Characters in the sliding window; its entropy is at most log2(20) = 4.3 bits.
 WINDOW = 20
 
-#: Least entropy in bits of the most random window, by the characters a candidate is made of.
+#: Least entropy in bits of the most random window, by the characters around it.
 CLASS_ENTROPY = {"[0-9A-Fa-f]+": 3.2, "[A-Za-z]+": 3.5, "[A-Za-z0-9]+": 3.8, ".+": 3.9}
 
 #: Characters that the window slides over at a time, so that a long string takes time in proportion to its length.
@@ -43,15 +43,13 @@ def is_worded(text: Column) -> Column:
     return (F.regexp_replace(text, WORDS, "") == "") & (~text.rlike("[a-z]{21}|[A-Z]{21}") | (4 * vowels >= letters))
 
 
-def peak_entropy(text: Column) -> Column:
-    """The highest Shannon entropy in bits of any window of :data:`WINDOW` characters, 0 for shorter texts."""
-    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STRETCH}}}"), 0)
-    # Each stretch reaches into the next one, so that no window is lost.
-    whole = F.transform(parts, lambda part, at: F.concat(part, F.substring(F.coalesce(F.get(parts, at + 1), F.lit("")), 1, WINDOW - 1)))
-    return F.coalesce(F.array_max(F.transform(whole, _stretch_entropy)), F.lit(0.0))
+def stretches(text: Column) -> Column:
+    """A string in pieces of bounded length. The match moves on by a piece and the group inside it reaches into the next, so that no window is lost."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"), 1)
 
 
-def _stretch_entropy(text: Column) -> Column:
+def peak_entropy(text: Column) -> Column:
+    """The highest Shannon entropy in bits of any window of :data:`WINDOW` characters, 0 for shorter texts."""
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
@@ -72,10 +70,14 @@ def _stretch_entropy(text: Column) -> Column:
 
 
 def looks_random(text: Column) -> Column:
-    needed = F.lit(0.0)
-    for characters, bits in reversed(CLASS_ENTROPY.items()):
-        needed = F.when(text.rlike(f"^{characters}$"), F.lit(bits)).otherwise(needed)
-    return F.when(text.rlike(ALLOWED) | is_worded(text), F.lit(False)).otherwise(peak_entropy(text) >= needed)
+    def random(part: Column) -> Column:
+        needed = F.lit(0.0)
+        for characters, bits in reversed(CLASS_ENTROPY.items()):
+            needed = F.when(part.rlike(f"^{characters}$"), F.lit(bits)).otherwise(needed)
+        return peak_entropy(part) >= needed
+
+    # Equal pieces are rated once, and the search ends at the first random one.
+    return F.when(text.rlike(ALLOWED) | is_worded(text), F.lit(False)).otherwise(F.exists(F.array_distinct(stretches(text)), random))
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -27,10 +27,10 @@ def test_words_are_left_alone(spark):
     assert [r.text for r in find_secrets(texts).filter(F.size("secrets") > 0).collect()] == []
 
 
-@pytest.mark.parametrize("form", ["joined words", "base64", "signs", "letters"])
+@pytest.mark.parametrize("form", ["joined words", "base64", "signs", "letters", "repeated"])
 def test_long_strings_end_soon(spark, form):
     rng = random.Random(3)
-    text = {"joined words": "ab-" * 333_000, "signs": "=_" * 500_000, "letters": "loremipsum" * 100_000,
+    text = {"joined words": "ab-" * 333_000, "signs": "=_" * 500_000, "letters": "loremipsum" * 100_000, "repeated": "aB1" * 333_000,
             "base64": "".join(rng.choices(string.ascii_letters + string.digits + "+/", k=1_000_000))}[form]
     started = time.time()
     row = find_secrets(spark.createDataFrame([(text,)], "text string")).select(F.size("secrets").alias("n"), F.length(redact(F.col("text"), F.col("secrets"))).alias("left")).first()

@@ -179,6 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first), pa.array(second)], ["doc_id", "ids", "first", "second"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # the worker may still remember pieces from encoding
         sequence, filled = TaskContext.get().partitionId() << 36, 0
         shards = bounded(batches, "ids", shard_bytes)
         shard = next(shards, None)

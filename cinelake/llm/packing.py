@@ -135,6 +135,7 @@ def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents of each batch have each token."""
+    encoder.cache_clear()  # encoding is over; what the worker remembers of it would take memory from all that follows
     for batch in bounded(batches, "ids", 2 << 20):
         ids, bounds = _ids(batch)
         token, n = np.unique(token_counts(ids, bounds)[1], return_counts=True)
@@ -179,7 +180,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first), pa.array(second)], ["doc_id", "ids", "first", "second"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.cache_clear()  # the worker may still remember pieces from encoding
         sequence, filled = TaskContext.get().partitionId() << 36, 0
         shards = bounded(batches, "ids", shard_bytes)
         shard = next(shards, None)

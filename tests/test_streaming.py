@@ -156,3 +156,9 @@ def test_bounded_dedup_on_ordered_source(spark, sf_dir, duck, run_dir):
     run_twice(spark, source, rest, lambda s: jobs.start_dedup(
         s, f"{run_dir}/out", f"{run_dir}/ck", retention=jobs.STREAM_RETENTION))
     assert_same(spark.read.parquet(f"{run_dir}/out"), duck, activity.STREAM_REDELIVERY_DEDUP_SQL)
+
+
+def test_replayed_favorites_equal_the_batch_answer(spark, odd_dir):
+    live, batch = favorites.streaming_favorite_changes(spark, odd_dir), favorites.favorites_change_apply(spark, odd_dir)
+    assert live.columns == batch.columns
+    assert sorted(live.collect(), key=repr) == sorted(batch.collect(), key=repr)

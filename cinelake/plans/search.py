@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import session
+from cinelake.functions.text import norm_text
 from cinelake.operators import search as srch
+from cinelake.operators.activity import record_fields
 from cinelake.operators.favorites import checked_calls, identified_adds
+from cinelake.operators.spelling import closest_titles
+from cinelake.plans.activity import activity_lake
 from cinelake.plans.favorites import both_catalogs, title_ids
+from cinelake.sources.lake import read_lake
 from cinelake.sources.tables import read_table
 
 
@@ -83,3 +88,15 @@ def search_favorite_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     found = srch.search_batch(searches, both_catalogs(spark, data_dir)).join(searches.select("request_id", "requested_at"), "request_id")
     calls = checked_calls(read_table(spark, data_dir, "favorite_requests"), "requested_at")
     return srch.favorite_conversion(found, identified_adds(calls, title_ids(spark, data_dir)).filter("imdbID IS NOT NULL"))
+
+
+def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three titles closest in spelling to every search on the activity stream that no title contains."""
+    records = read_lake(spark, activity_lake(spark, data_dir), ["movies_search", "series_search"])
+    kind = F.when(F.col("event_type") == "movies_search", F.lit("movie")).otherwise(F.lit("series"))
+    asked = record_fields(records.select(kind.alias("content_type"), "line"), ["query"]).select("content_type", norm_text("query").alias("q"))
+    queries = session.materialize(asked.filter("q != ''").distinct(), "activity_queries")
+    titles = srch.searchable_titles(both_catalogs(spark, data_dir)).filter("key != ''")
+    unmet = queries.join(srch.start_matches(queries, titles).select("content_type", "q").distinct(), ["content_type", "q"], "left_anti")
+    distinct = titles.groupBy("content_type", F.col("key").alias("title")).agg(F.min("imdbID").alias("imdbID"))
+    return closest_titles(unmet.withColumnRenamed("q", "query"), distinct)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import bounded, hash_words, mix, split_words, whole_groups
+from cinelake.llm.words import bounded, hash_words, mix, most_frequent, split_words, whole_groups
 from cinelake.session import materialize
 
 #: The filter's bits per entry and hashes, and the ratio of neighbouring levels.
@@ -67,19 +67,19 @@ def count_at(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, (low + high) / 2, 0.0)
 
 
-def _bits(keys: np.ndarray, level: np.ndarray | int, size: int) -> np.ndarray:
-    """The places, within one part of ``size`` bits, of n-grams at a level."""
+def _bits(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
+    """The places, within a part of ``size`` bits, of n-grams at a level."""
     spread = mix((keys & np.uint64(0xFFFFFFFF)) + (np.asarray(level, np.uint64) << np.uint64(32)), 5)
     step = (spread >> np.uint64(32)) | np.uint64(1)
-    return ((spread + step * np.arange(HASHES, dtype=np.uint64)[:, None]) >> np.uint64(3)) % np.uint64(size)
+    return ((spread + step * np.arange(HASHES, dtype=np.uint64)[:, None]) >> np.uint64(3)) % np.asarray(size, np.uint64)
 
 
-def levels_in(content: np.ndarray, keys: np.ndarray, size: int, start: np.ndarray | int = 0) -> np.ndarray:
+def levels_in(content: np.ndarray, keys: np.ndarray, size: np.ndarray | int, start: np.ndarray | int = 0) -> np.ndarray:
     """The highest level at which each n-gram is in the filter; its part has ``size`` bits from ``start`` on."""
     level, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    start = np.broadcast_to(np.asarray(start, np.uint64), len(keys))
+    size, start = (np.broadcast_to(np.asarray(x, np.uint64), len(keys)) for x in (size, start))
     while len(alive) and level[alive[0]] < LEVELS:
-        places = start[alive] + _bits(keys[alive], int(level[alive[0]]) + 1, size)
+        places = start[alive] + _bits(keys[alive], int(level[alive[0]]) + 1, size[alive])
         alive = alive[(content[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).all(0)]
         level[alive] += 1
     return level
@@ -88,123 +88,134 @@ def levels_in(content: np.ndarray, keys: np.ndarray, size: int, start: np.ndarra
 class CountFilter:
     """Approximate counts of n-grams, never below the quantised true ones."""
 
-    def __init__(self, parts: dict[int, bytes], size: int):
-        self.size = size
-        self.bytes = np.zeros(PARTS * size // 8, np.uint8)
-        for part, content in parts.items():
-            self.bytes[part * size // 8:(part + 1) * size // 8] = np.frombuffer(content, np.uint8)
+    def __init__(self, parts: dict[int, bytes]):
+        # A part without n-grams gets a few bits, none of them set.
+        contents = [parts.get(part, bytes(8)) for part in range(PARTS)]
+        self.size = np.array([8 * len(c) for c in contents], np.uint64)
+        self.start = np.cumsum(self.size) - self.size
+        self.bytes = np.frombuffer(b"".join(contents), np.uint8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        return count_at(levels_in(self.bytes, keys, self.size, (keys >> np.uint64(56)) * np.uint64(self.size)))
+        part = (keys >> np.uint64(56)).astype(np.int64)
+        return count_at(levels_in(self.bytes, keys, self.size[part], self.start[part]))
 
 
-def by_part(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each part's share of sorted keys starts (plus the end), and the parts that have any."""
-    cuts = np.searchsorted(keys >> np.uint64(56), np.arange(PARTS + 1))
-    return cuts, np.flatnonzero(np.diff(cuts))
+def by_part(keys: np.ndarray) -> np.ndarray:
+    """Where each part's share of sorted keys starts, and the end."""
+    return np.searchsorted(keys >> np.uint64(56), np.arange(PARTS + 1))
+
+
+def _shares(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of each part's share of ``values``."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, and n-gram counts by part as sorted arrays, of every batch of training texts."""
+    """Counts of every batch of training texts: the n-grams by part, then (from part ``PARTS`` on) the words.
+
+    Most n-grams occur once in a batch; they come apart, as keys without counts.
+    """
     for batch in bounded(batches, "text"):
         found, before, _ = tokens(batch.column("text"))
-        single, pair = grams(found, before)
         words, times = np.unique(found, return_counts=True)
-        keys, often = np.unique(np.concatenate([single, pair]), return_counts=True)
-        cuts, full = by_part(keys)
-        low = keys.astype("<u4")
+        keys, often = np.unique(np.concatenate(grams(found, before)), return_counts=True)
+        once = often == 1
+        single, more, of_word = by_part(keys[once]), by_part(keys[~once]), by_part(words)
         yield pa.RecordBatch.from_arrays([
-            pa.array([-1, *full.tolist()], pa.int32()),
-            pa.array([words.view(np.int64), *[None] * len(full)], pa.list_(pa.int64())),
-            pa.array([times, *[None] * len(full)], pa.list_(pa.int64())),
-            pa.array([None, *(low[cuts[p]:cuts[p + 1]].tobytes() for p in full)], pa.binary()),
-            pa.array([None, *(often[cuts[p]:cuts[p + 1]].astype("<u4").tobytes() for p in full)], pa.binary())],
-            ["part", "words", "times", "keys", "counts"])
+            pa.array(np.arange(2 * PARTS, dtype=np.int32)),
+            pa.concat_arrays([_shares(keys[once].astype("<u4"), single), pa.nulls(PARTS, pa.binary())]),
+            pa.concat_arrays([_shares(keys[~once].astype("<u4"), more), _shares(words, of_word)]),
+            pa.concat_arrays([_shares(often[~once].astype("<u4"), more), _shares(times.astype("<u4"), of_word)])],
+            ["part", "once", "keys", "counts"])
+
+
+def _filled(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A part of the filter with these n-grams, each at all levels up to that of its count."""
+    level = level_of(counts)
+    bits = np.zeros(64 * max(1, math.ceil(int(level.sum()) * BITS_PER_ENTRY / 64)), bool)
+    for at in range(1, int(level.max(initial=0)) + 1):
+        keys, level = keys[level >= at], level[level >= at]
+        for some in range(0, len(keys), 1 << 20):
+            bits[_bits(keys[some:some + (1 << 20)].astype(np.uint64), at, len(bits))] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts of each part's n-grams, how many entries they take, and how many occur once."""
+    """Each part of the filter, with how many of its n-grams occur once, and each part's words with their total counts."""
+    names, none = ["part", "bits", "once", "words", "times"], pa.array([None], pa.list_(pa.int64()))
     for table in whole_groups(batches, ["part"]):
         part = table.column("part").to_numpy()
         for p in np.unique(part):
             rows = table.filter(pa.array(part == p))
-            keys, place = np.unique(np.frombuffer(b"".join(rows.column("keys").to_pylist()), "<u4"), return_inverse=True)
-            counts = np.bincount(place, np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u4")).astype("<i8")
-            yield pa.RecordBatch.from_arrays([
-                pa.array([int(p)], pa.int32()), pa.array([keys.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary()),
-                pa.array([int(level_of(counts).sum())]), pa.array([int((counts == 1).sum())])], ["part", "keys", "counts", "entries", "once"])
-
-
-def build_filter(ngrams: DataFrame) -> tuple[DataFrame, int, int]:
-    """The filter of all n-grams of :func:`_counted`'s rows as a table of parts, the bits of each part, and how many n-grams occur once."""
-    dealt = ngrams.filter("part >= 0").select("part", "keys", "counts").repartition("part").sortWithinPartitions("part")
-    merged = materialize(dealt.mapInArrow(_merged, "part int, keys binary, counts binary, entries long, once long"), "ngram-counts")
-    entries, once = (x or 0 for x in merged.agg(F.sum("entries"), F.sum("once")).first())
-    size = max(64, 1 << math.ceil(math.log2(max(entries * BITS_PER_ENTRY / PARTS, 1))))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys = np.frombuffer(row["keys"], "<u4").astype(np.uint64)
-                level = level_of(np.frombuffer(row["counts"], "<i8"))
-                bits = np.zeros(size, bool)
-                for at in range(1, int(level.max(initial=0)) + 1):
-                    keys, level = keys[level >= at], level[level >= at]
-                    for some in range(0, len(keys), 1 << 20):
-                        bits[_bits(keys[some:some + (1 << 20)], at, size)] = True
+            once, keys, counts = (b"".join(x for x in rows.column(c).to_pylist() if x) for c in ("once", "keys", "counts"))
+            once = np.frombuffer(once, "<u4")
+            keys, place = np.unique(np.concatenate([once, np.frombuffer(keys, "<u4")]) if p < PARTS else np.frombuffer(keys, "<u8"), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([np.ones(len(once)), np.frombuffer(counts, "<u4")])).astype(np.int64)
+            if p < PARTS:
+                yield pa.RecordBatch.from_arrays([pa.array([int(p)], pa.int32()), pa.array([_filled(keys, counts)], pa.binary()),
+                                                  pa.array([int((counts == 1).sum())]), none, none], names)
+                continue
+            for i in range(0, len(keys), 1 << 16):
+                some = slice(i, i + (1 << 16))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([row["part"]], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part", "bits"])
+                    pa.array([int(p)], pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
+                    pa.array([keys[some].view(np.int64)], none.type), pa.array([counts[some]], none.type)], names)
+
+
+def learn(texts: DataFrame) -> DataFrame:
+    """The filter of all n-grams of ``texts`` (text) by part (``bits``, ``once``), and all words' hashes and exact counts (``words``, ``times``).
+
+    Counts go straight from the shuffle into the filter and are stored nowhere.
+    """
+    dealt = texts.select("text").mapInArrow(_counted, "part int, once binary, keys binary, counts binary")
+    return materialize(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _merged, "part int, bits binary, once long, words array<long>, times array<long>"), "language-model")
+
 
-    return merged.select("part", "keys", "counts").mapInArrow(fill, "part int, bits binary"), size, once
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts in numbered groups, and the distinct n-grams of each group by part."""
+    """The texts in numbered, compressed groups (part -1), and the distinct n-grams of each group by part."""
     group = TaskContext.get().partitionId() << 36
     for batch in bounded(batches, "text"):
         found, before, _ = tokens(batch.column("text"))
         keys = np.unique(np.concatenate(grams(found, before)))
-        cuts, full = by_part(keys)
-        low, n, texts = keys.astype("<u4"), len(full), batch.num_rows
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.full(texts + n, group)), pa.array([*[-1] * texts, *full.tolist()], pa.int32()),
-            pa.concat_arrays([batch.column("doc_id"), pa.nulls(n, batch.column("doc_id").type)]),
-            pa.concat_arrays([batch.column("text"), pa.nulls(n, batch.column("text").type)]),
-            pa.array([*[None] * texts, *(low[cuts[p]:cuts[p + 1]].tobytes() for p in full)], pa.binary())],
-            ["group", "part", "doc_id", "text", "keys"])
+            pa.array(np.full(PARTS + 1, group)), pa.array(np.arange(-1, PARTS, dtype=np.int32)),
+            pa.concat_arrays([pa.array([_packed(batch)], pa.binary()), _shares(keys.astype("<u4"), by_part(keys))])], ["group", "part", "content"])
         group += 1
 
 
-def _answered(size: int):
-    """The levels of the n-grams that reach a part, whose bits come first."""
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, content = None, None
-        for batch in batches:
-            groups, parts, levels = [], [], []
-            for row in batch.to_pylist():
-                if row["bits"] is not None:
-                    at, content = row["part"], np.frombuffer(row["bits"], np.uint8)
-                    continue
-                keys = np.frombuffer(row["keys"], "<u4").astype(np.uint64)
-                # Without training texts, or with few, a part may have no bits.
-                found = levels_in(content, keys, size) if at == row["part"] else np.zeros(len(keys), np.int64)
-                groups.append(row["group"])
-                parts.append(row["part"])
-                levels.append(found.astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(parts, pa.int32()), pa.array(levels, pa.binary())], ["group", "part", "levels"])
-
-    return answers
-
-
-def with_counts(docs: DataFrame, parts: DataFrame, size: int) -> DataFrame:
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The levels of the n-grams that reach a part, whose bits come first (group -1)."""
+    at, bits = None, None
+    for batch in batches:
+        groups, parts, levels = [], [], []
+        for group, part, content in zip(*(batch.column(c).to_pylist() for c in ("group", "part", "content"))):
+            if group < 0:
+                at, bits = part, np.frombuffer(content, np.uint8)
+                continue
+            keys = np.frombuffer(content, "<u4").astype(np.uint64)
+            # Without training texts a part has no bits.
+            found = levels_in(bits, keys, 8 * len(bits)) if at == part else np.zeros(len(keys), np.int64)
+            groups.append(group)
+            parts.append(part)
+            levels.append(found.astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(parts, pa.int32()), pa.array(levels, pa.binary())], ["group", "part", "content"])
+
+
+def with_counts(docs: DataFrame, parts: DataFrame) -> DataFrame:
     """The texts in groups, each followed by what the filter's parts know of its n-grams, sorted by group and part."""
-    asked = materialize(docs.select("doc_id", "text").mapInArrow(_asked, "group long, part int, doc_id long, text string, keys binary"), "asked-ngrams")
-    probes = asked.filter("part >= 0").select("group", "part", "keys", F.lit(None).cast("binary").alias("bits"))
-    bits = parts.select(F.lit(-1).cast("long").alias("group"), "part", F.lit(None).cast("binary").alias("keys"), "bits")
-    met = bits.union(probes).repartition("part").sortWithinPartitions("part", "group")
-    answers = met.mapInArrow(_answered(size), "group long, part int, levels binary")
-    texts = asked.filter("part < 0").select("group", "part", "doc_id", "text")
-    return texts.unionByName(answers, allowMissingColumns=True).repartition("group").sortWithinPartitions("group", "part")
+    schema = "group long, part int, content binary"
+    asked = materialize(docs.select("doc_id", "text").mapInArrow(_asked, schema), "asked-ngrams")
+    bits = parts.select(F.lit(-1).cast("long").alias("group"), "part", F.col("bits").alias("content"))
+    met = bits.union(asked.filter("part >= 0")).repartition("part").sortWithinPartitions("part", "group")
+    return asked.filter("part < 0").union(met.mapInArrow(_answered, schema)).repartition("group").sortWithinPartitions("group", "part")
 
 
 def _looked_up(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Callable[[np.ndarray], np.ndarray]]]:
@@ -212,12 +223,11 @@ def _looked_up(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Callable[[np.n
     group = table.column("group").to_numpy()
     starts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
     for start, end in zip(starts[:-1], starts[1:]):
-        rows = table.slice(start, end - start)
-        count = int((rows.column("part").to_numpy() < 0).sum())
-        batch = rows.slice(0, count).select(["doc_id", "text"]).combine_chunks().to_batches()[0]
+        texts, *levels = table.column("content").slice(start, end - start).to_pylist()
+        batch = pa.ipc.open_stream(texts).read_next_batch()
         found, before, _ = tokens(batch.column("text"))
         keys = np.unique(np.concatenate(grams(found, before)))
-        counts = count_at(np.frombuffer(b"".join(rows.slice(count).column("levels").to_pylist()), np.uint8).astype(np.int64))
+        counts = count_at(np.frombuffer(b"".join(levels), np.uint8).astype(np.int64))
         yield batch, lambda wanted, keys=keys, counts=counts: counts[np.searchsorted(keys, wanted)]
 
 
@@ -231,18 +241,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     be unique; other columns are ignored. Without training texts all counts
     are 0.
     """
-    ngrams = materialize(docs.filter("train").select("text").mapInArrow(
-        _counted, "part int, words array<long>, times array<long>, keys binary, counts binary"), "ngrams")
-    counts = ngrams.filter("part < 0").select(F.explode(F.arrays_zip("words", "times")).alias("w")).groupBy(
-        F.col("w.words").alias("word")).agg(F.sum("w.times").alias("n"))
-    counts = materialize(counts, "word-counts")
+    learned = learn(docs.filter("train"))
+    counts = learned.filter("words IS NOT NULL").select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("times").alias("n"))))
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = most_frequent(counts, "word", FREQUENT).toArrow()
     order = np.argsort(top.column("word").to_numpy().view(np.uint64))
-    parts, size, once = build_filter(ngrams)
-    small = PARTS * size <= SENT_BITS
+    parts = learned.filter("bits IS NOT NULL").select("part", "bits", "once")
+    size, once = (x or 0 for x in parts.agg(F.sum(F.octet_length("bits")), F.sum("once")).first())
+    small = 8 * size <= SENT_BITS
     held = parts.toArrow() if small else None
-    table = CountFilter(dict(zip(held.column("part").to_pylist(), held.column("bits").to_pylist())), size) if small else None
+    table = CountFilter(dict(zip(held.column("part").to_pylist(), held.column("bits").to_pylist()))) if small else None
     weight = 1 - min(once / total, 1.0) if total else 0.0
     model = docs.sparkSession.sparkContext.broadcast(
         (table, top.column("word").to_numpy().view(np.uint64)[order], top.column("n").to_numpy()[order]))
@@ -273,7 +281,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 pa.ListArray.from_arrays(np.append(0, np.cumsum(rare))[first].astype(np.int32), found[rare].view(np.int64))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    texts = docs.select("doc_id", "text") if small else with_counts(docs, parts, size)
+    texts = docs.select("doc_id", "text") if small else with_counts(docs, parts)
     scored = materialize(texts.mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "text-scores")
     # Words outside the frequent ones counted as unseen so far; add what their exact counts make of them.

@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: The same words as a Java or Python pattern.
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -129,3 +131,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def most_frequent(counts: DataFrame, value: str, limit: int) -> DataFrame:
+    """The ``limit`` rows of ``counts`` with the highest ``n``, ties by ``value``; ``counts`` should be stored, as it is read twice.
+
+    A histogram of the counts' logarithms tells how high a count has to be, so
+    that little more than the result leaves the executors.
+    """
+    size = F.floor(F.log2("n") * 16)
+    cut, found = -1, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        cut, found = row["size"], found + row["count"]
+        if found >= limit:
+            break
+    return counts.filter(size >= cut).orderBy(F.desc("n"), value).limit(limit)

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.encode import _UNUSUAL_SPACE, cut_pieces
-from cinelake.llm.words import as_strings, bounded, text_bytes
-from cinelake.session import shared_root
+from cinelake.llm.words import as_strings, bounded, most_frequent, text_bytes
+from cinelake.session import materialize, shared_root
 
 #: How many of the corpus's most frequent pieces the lexicon holds, which bounds its size to a few megabytes.
 LEXICON_PIECES = 50_000
@@ -183,7 +183,7 @@ def frequent_pieces(docs: DataFrame, count: int = LEXICON_PIECES) -> list[str]:
             yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], ["piece", "n"])
 
     totals = docs.select("text").mapInArrow(counts, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [r.piece for r in totals.orderBy(F.desc("n"), "piece").limit(count).collect()]
+    return [r.piece for r in most_frequent(materialize(totals, "piece-counts"), "piece", count).collect()]
 
 
 @lru_cache(maxsize=2)

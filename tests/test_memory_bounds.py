@@ -1,8 +1,10 @@
 """What one task holds does not grow with the table."""
 
+import numpy as np
 import pandas as pd
 
 from cinelake import session
+from cinelake.operators import vectors as vec
 
 
 def test_python_gets_few_rows_at_a_time(spark):
@@ -14,3 +16,12 @@ def test_python_gets_few_rows_at_a_time(spark):
 
     found = [r["n"] for r in spark.range(0, 3000, 1, 1).mapInPandas(sizes, "n int").collect()]
     assert sum(found) == 3000 and max(found) <= 500
+
+
+def test_more_vectors_take_more_tasks(spark):
+    rng = np.random.default_rng(1)
+    rows = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(200)], "vec_id long, embedding array<double>")
+    tiled = vec.exact_neighbours(rows, 3, block=10)
+    plan = tiled._sc._jvm.PythonSQLUtils.explainString(tiled._jdf.queryExecution(), "simple")
+    assert "hashpartitioning(dim" in plan and ", 100), REPARTITION_BY_NUM" in plan
+    assert {tuple(r)[:3] for r in tiled.collect()} == {tuple(r)[:3] for r in vec.exact_neighbours(rows, 3).collect()}

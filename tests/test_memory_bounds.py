@@ -1,7 +1,10 @@
 """What one task holds does not grow with the table."""
 
+import time
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from cinelake import session
 from cinelake.operators import vectors as vec
@@ -25,3 +28,17 @@ def test_more_vectors_take_more_tasks(spark):
     plan = tiled._sc._jvm.PythonSQLUtils.explainString(tiled._jdf.queryExecution(), "simple")
     assert "hashpartitioning(dim" in plan and ", 100), REPARTITION_BY_NUM" in plan
     assert {tuple(r)[:3] for r in tiled.collect()} == {tuple(r)[:3] for r in vec.exact_neighbours(rows, 3).collect()}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).getName().startswith("shuffle_") for i in range(files.size()))
+
+    before = shuffled()
+    session.materialize(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    # They are removed in the background.
+    until = time.monotonic() + 10
+    while shuffled() > before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert shuffled() <= before

@@ -1,5 +1,6 @@
 """What one task holds does not grow with the table."""
 
+import re
 import time
 
 import numpy as np
@@ -42,3 +43,12 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     while shuffled() > before and time.monotonic() < until:
         time.sleep(0.1)
     assert shuffled() <= before
+
+
+def test_approximate_search_takes_more_tasks_for_more_vectors(spark):
+    rng = np.random.default_rng(2)
+    m = rng.normal(size=(40, 4))[np.arange(2000) % 40] * 10 + rng.normal(size=(2000, 4))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    found = vec.approx_neighbours(rows, 3, visit=60, cell=10, block=20)
+    plan = found._sc._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert re.search(r"hashpartitioning\(cell#\d+L, qb#\d+L, cb#\d+L, \d+\), REPARTITION_BY_NUM", plan)
